@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,18 +27,26 @@ MICROS = 1_000_000
 def checkpoint_root(spark: SparkSession, explicit: str | None = None) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses ``explicit`` when given, else the session's ``spark.checkpoint.dir``.
-    There is deliberately no fallback to a machine-local temporary folder:
-    on a cluster that would not survive the loss of an executor.
+    Uses ``explicit`` when given, else the session's ``spark.checkpoint.dir``,
+    else the context's checkpoint folder.  On a cluster one of these must be
+    set to a folder every executor can reach; there is deliberately no
+    fallback to a machine-local folder there.  Only a single-process
+    ``local`` session, where every task runs on this machine, gets a fresh
+    private folder (made once per session) when nothing is configured.
     """
     if explicit:
         return explicit.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError(
-            "no checkpoint folder: pass one explicitly or set spark.checkpoint.dir "
-            "to a folder every executor can reach"
-        )
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "no checkpoint folder: pass one explicitly or set spark.checkpoint.dir "
+                "to a folder every executor can reach"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="moodtide-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

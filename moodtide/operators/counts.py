@@ -39,8 +39,8 @@ def sliding_from_tumbling(tumbling: DataFrame, key: tuple[str, ...], tick_second
     per-batch counts rather than on every mention.
     """
     n = window_seconds // tick_seconds
-    offsets = F.explode(F.sequence(F.lit(0), F.lit((n - 1) * tick_seconds), F.lit(tick_seconds)))
-    shifted = tumbling.select((F.col("tick_s") + offsets).alias("tick_s"), *key, "weight")
+    ends = F.sequence(F.col("tick_s"), F.col("tick_s") + (n - 1) * tick_seconds, F.lit(tick_seconds).cast("long"))
+    shifted = tumbling.select(F.explode(ends).alias("tick_s"), *key, "weight")
     summed = shifted.groupBy("tick_s", *key).agg(F.sum("weight").alias("weight"))
     return summed.select(F.timestamp_seconds("tick_s").alias("tick"), "tick_s", *key, "weight")
 
@@ -78,3 +78,27 @@ def zero_fill(counts: DataFrame, key: tuple[str, ...], until_s: F.Column | None
     merged = counts.select("tick_s", *key, F.col("weight").cast("long").alias("weight")).unionByName(grid)
     filled = merged.groupBy("tick_s", *key).agg(F.sum("weight").alias("weight"))
     return filled.select(F.timestamp_seconds("tick_s").alias("tick"), "tick_s", *key, "weight")
+
+
+def sliding_zero_filled(tumbling: DataFrame, key: tuple[str, ...], tick_seconds: int = TICK_SECONDS,
+                        window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Sliding counts with zero filling, in one aggregation.
+
+    Equivalent to ``zero_fill(sliding_from_tumbling(...))`` with the end
+    one tick after the last window: a key's first window is its first
+    batch's, and the last window ends ``window - tick`` after the last
+    batch.  The shifted batch rows and the per-key grid of zeros are
+    unioned and summed once, so windowing and filling share one shuffle.
+    """
+    n = window_seconds // tick_seconds
+    ends = F.sequence(F.col("tick_s"), F.col("tick_s") + (n - 1) * tick_seconds, F.lit(tick_seconds).cast("long"))
+    shifted = tumbling.select(F.explode(ends).alias("tick_s"), *key, F.col("weight").cast("long").alias("weight"))
+    firsts = tumbling.groupBy(*key).agg(F.min("tick_s").alias("first_s"))
+    until_s = tumbling.agg((F.max("tick_s") + n * tick_seconds).alias("u")).scalar()
+    grid = firsts.select(
+        F.explode(F.sequence("first_s", until_s.cast("long"), F.lit(tick_seconds).cast("long"))).alias("tick_s"),
+        *key,
+        F.lit(0).cast("long").alias("weight"),
+    )
+    filled = shifted.unionByName(grid).groupBy("tick_s", *key).agg(F.sum("weight").alias("weight"))
+    return filled.select(F.timestamp_seconds("tick_s").alias("tick"), "tick_s", *key, "weight")
