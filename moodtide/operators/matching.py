@@ -50,13 +50,13 @@ def match_feelings(posts: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] =
 
     Repeated post rows repeat their mentions; nothing is deduplicated.
     """
-    base = posts.select(
-        "post_id",
-        "text",
-        *hour_key_columns(F.col("created_at")),
-        arrival_time(F.col("arrived_at"), F.col("created_at")).alias("arrival_time"),
-        *keep,
-    )
+    # An arrival_time already on the posts is kept as it is, so a watermark
+    # defined on it stays attached.
+    if "arrival_time" in posts.columns:
+        arrival = F.col("arrival_time")
+    else:
+        arrival = arrival_time(F.col("arrived_at"), F.col("created_at")).alias("arrival_time")
+    base = posts.select("post_id", "text", *hour_key_columns(F.col("created_at")), arrival, *keep)
     carried = ("post_id", "year", "month", "day", "hour", "arrival_time", *keep)
     terms = tokenize(base, keep=carried)
     return match_terms(terms, lexicon).select(
