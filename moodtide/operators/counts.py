@@ -3,7 +3,7 @@ sliding 60 s windows, with optional zero filling of idle keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.config import MICROS, TICK_SECONDS, WINDOW_SECONDS
@@ -89,14 +89,23 @@ def sliding_zero_filled(tumbling: DataFrame, key: tuple[str, ...], tick_seconds:
     batch's, and the last window ends ``window - tick`` after the last
     batch.  The shifted batch rows and the per-key grid of zeros are
     unioned and summed once, so windowing and filling share one shuffle.
+
+    The grid bounds come from the aggregated batch counts themselves (the
+    filter on the count keeps the optimizer from folding this back onto
+    the raw mentions), so the posts are scanned once and the batch
+    counts' exchange is reused.  The global end is a window over one row
+    per key, a number bounded by the lexicon and the time span.
     """
     n = window_seconds // tick_seconds
-    ends = F.sequence(F.col("tick_s"), F.col("tick_s") + (n - 1) * tick_seconds, F.lit(tick_seconds).cast("long"))
+    step = F.lit(tick_seconds).cast("long")
+    ends = F.sequence(F.col("tick_s"), F.col("tick_s") + (n - 1) * tick_seconds, step)
     shifted = tumbling.select(F.explode(ends).alias("tick_s"), *key, F.col("weight").cast("long").alias("weight"))
-    firsts = tumbling.groupBy(*key).agg(F.min("tick_s").alias("first_s"))
-    until_s = tumbling.agg((F.max("tick_s") + n * tick_seconds).alias("u")).scalar()
-    grid = firsts.select(
-        F.explode(F.sequence("first_s", until_s.cast("long"), F.lit(tick_seconds).cast("long"))).alias("tick_s"),
+    spans = tumbling.where(F.col("weight") > 0).groupBy(*key).agg(
+        F.min("tick_s").alias("first_s"), F.max("tick_s").alias("last_s")
+    )
+    until_s = (F.max("last_s").over(Window.partitionBy()) + n * tick_seconds).alias("until_s")
+    grid = spans.select(*key, "first_s", until_s).select(
+        F.explode(F.sequence("first_s", "until_s", step)).alias("tick_s"),
         *key,
         F.lit(0).cast("long").alias("weight"),
     )
