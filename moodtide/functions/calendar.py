@@ -7,7 +7,7 @@ code generation compiles tightly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.config import MICROS
@@ -52,3 +52,15 @@ def tick_after(ts: Column, tick_seconds: int) -> Column:
     end of the ``tick_seconds`` bucket holding it."""
     step = tick_seconds * MICROS
     return (F.floor(F.unix_micros(ts) / step) + 1) * tick_seconds
+
+
+def calendar_parts(df: DataFrame, ts: str = "created_at", tz: str = "UTC") -> DataFrame:
+    """Add year, month, day and hour of ``ts`` in time zone ``tz``.
+
+    Parts come from epoch arithmetic on the instant; for a zone other than
+    UTC the instant is first shifted by that zone's offset at that moment
+    (``from_utc_timestamp`` works on the microseconds, whatever the
+    session's zone), so the parts are the zone's wall-clock time.
+    """
+    col = F.col(ts) if tz == "UTC" else F.from_utc_timestamp(F.col(ts), tz)
+    return df.select("*", *hour_key_columns(col))

@@ -20,9 +20,13 @@ def tokenize(posts: DataFrame, keep: tuple[str, ...] = ("post_id",)) -> DataFram
     no rows.  ``keep`` names post columns carried along.
     """
     pieces = posts.select(*keep, F.posexplode(F.split("text", " ", -1)).alias("pos", "token"))
-    return pieces.select(*keep, F.col("pos").cast("int").alias("pos"), "token", lookup_term(F.col("token")).alias("term")).where(
-        F.col("term") != ""
-    )
+    terms = pieces.select(*keep, F.col("pos").cast("int").alias("pos"), "token", lookup_term(F.col("token")).alias("term"))
+    return drop_empty_terms(terms)
+
+
+def drop_empty_terms(terms: DataFrame) -> DataFrame:
+    """Drop pieces whose lookup term is empty (an empty piece, or a lone '#')."""
+    return terms.where(F.col("term") != "")
 
 
 def lexicon_for_join(lexicon: DataFrame, limit: int = LEXICON_BROADCAST_LIMIT) -> DataFrame:

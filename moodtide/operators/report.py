@@ -17,6 +17,13 @@ from moodtide.functions.payload import cloud_payload
 from moodtide.functions.scaling import rank_shade, scaled_size
 
 
+def project_weights(counts: DataFrame) -> DataFrame:
+    """Keep ``tick, feel, weight`` of windowed counts, dropping the hour
+    key without aggregating: a feeling can then appear once per hour key
+    in a tick, so follow with ``feeling_totals(by=("tick",))``."""
+    return counts.select("tick", "feel", "weight")
+
+
 def feeling_totals(weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sum weight per feeling (within each ``by`` group)."""
     return weights.groupBy(*by, "feel").agg(F.sum("weight").alias("weight"))

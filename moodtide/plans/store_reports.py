@@ -25,9 +25,13 @@ def current_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.current_weights(inputs.weight_log(spark, data_dir))
 
 
-def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON snapshot a dashboard receives at every 10 s tick."""
-    return S.publish_snapshots(inputs.weight_log(spark, data_dir))
+def publish_snapshots(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The JSON snapshot a dashboard receives at every 10 s tick, written to
+    the snapshot table (under the checkpoint folder unless ``out`` is
+    given) and read back as consumers see it."""
+    path = out or run_folder(spark, "snapshots")
+    S.write_snapshots(S.publish_snapshots(inputs.weight_log(spark, data_dir)), path)
+    return S.read_snapshots(spark, path)
 
 
 def ttl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,16 +37,22 @@ def posts_with_arrival(posts: DataFrame) -> DataFrame:
     return posts.withColumn("arrival_time", arrival_time(F.col("arrived_at"), F.col("created_at")))
 
 
-def read_posts(spark: SparkSession, path: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_posts(spark: SparkSession, path: str, streaming: bool = False, max_files_per_trigger: int | None = None,
+               format: str = "parquet") -> DataFrame:
     """Read posts with the fixed schema, unfiltered and not deduplicated.
 
-    In batch the stored schema is checked first and the job fails on a
-    missing or retyped column.  As a stream, files landing in ``path`` are
-    read with the same explicit schema (a stream never infers one).
+    ``format`` is ``parquet`` or ``json`` (one post object per line, times
+    as ISO-8601 text).  In batch, a Parquet table's stored schema is
+    checked first and the job fails on a missing or retyped column; JSON
+    is read with the explicit schema.  As a stream, files landing in
+    ``path`` are read with the same explicit schema (a stream never infers
+    one).
     """
     if streaming:
         reader = spark.readStream.schema(POSTS_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path)
+        return reader.format(format).load(path)
+    if format == "json":
+        return spark.read.schema(POSTS_SCHEMA).json(path)
     return read_checked(spark, path, POSTS_SCHEMA, "posts")

@@ -85,3 +85,21 @@ def test_dedup_stream_keeps_earliest_copy(spark, tmp_path):
     assert rows[2].arrival_time.timestamp() == at(4).timestamp()
     assert rows[1].arrival_time.timestamp() == at(1).timestamp()
     assert rows[3].arrival_time.timestamp() == at(20).timestamp()
+
+
+def test_report_stream_publishes_every_tick_once(spark, tmp_path, sf001):
+    import os
+
+    from moodtide.plans import store_reports
+    from moodtide.streaming import report_stream as RS
+    log = spark.read.parquet(os.path.join(sf001, "weight_log.parquet"))
+    src, out, chk = (str(tmp_path / n) for n in ("log", "out", "chk"))
+    cut = log.agg(F.percentile_approx(F.unix_seconds("written_at"), 0.5)).first()[0]
+    log.where(F.unix_seconds("written_at") <= cut).write.parquet(src)
+    RS.report_stream(spark, src, out, chk, available_now=True).awaitTermination()
+    log.where(F.unix_seconds("written_at") > cut).write.mode("append").parquet(src)
+    RS.report_stream(spark, src, out, chk, available_now=True).awaitTermination()
+    got = RS.read_published(spark, out)
+    want = store_reports.publish_snapshots(spark, sf001)
+    assert got.count() == want.count() == got.select("tick").distinct().count()
+    assert got.exceptAll(want).isEmpty()
