@@ -66,3 +66,10 @@ def match_feelings(posts: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] =
     return match_terms(terms, lexicon).select(
         "post_id", "pos", "term", "feel", "year", "month", "day", "hour", "arrival_time", *keep
     )
+
+
+def match_tokens(posts: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Mentions that keep the raw ``token`` as typed: ``post_id, pos,
+    token, term, feel`` plus ``keep`` columns."""
+    terms = tokenize(posts.select("post_id", "text", *keep), keep=("post_id", *keep))
+    return match_terms(terms, lexicon).select("post_id", "pos", "token", "term", "feel", *keep)

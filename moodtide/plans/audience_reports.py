@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.operators import audience as A
-from moodtide.operators.matching import match_feelings
+from moodtide.operators.matching import match_feelings, match_tokens
 from moodtide.plans import inputs
 
 
@@ -75,3 +75,14 @@ def author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_posts_per_feeling(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
     """Up to 100 randomly drawn posts per feeling, with their text."""
     return A.sample_posts_per_feeling(inputs.mentions(spark, data_dir), inputs.posts(spark, data_dir), n=100, seed=seed)
+
+
+def feeling_by_client_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feeling mix per posting client: mentions and each feeling's share
+    within the client (a null client is a group of its own)."""
+    return A.feeling_share_by(inputs.mentions(spark, data_dir, keep=("client_app",)), "client_app")
+
+
+def hashtag_feeling_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feeling, how many of its mentions were written as hashtags."""
+    return A.hashtag_share(match_tokens(inputs.posts(spark, data_dir), inputs.lexicon(spark, data_dir)))
