@@ -37,6 +37,8 @@ def checkpoint_root(spark: SparkSession, explicit: str | None = None) -> str:
     if explicit:
         return explicit.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:

@@ -19,11 +19,25 @@ def _lag_micros() -> F.Column:
     return F.unix_micros("arrived_at") - F.unix_micros("created_at")
 
 
+def distinct_rows(posts: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """One row per distinct posts row, carrying only ``keep`` columns.
+
+    Rows are told apart by ``post_id``, ``keep`` and two independent hashes
+    (96 bits) of every other column, so the shuffle carries a few numbers
+    per row instead of the post text; two different rows would have to
+    share their id, their ``keep`` values and both hashes to be merged.
+    """
+    others = [c for c in posts.columns if c not in ("post_id", *keep)]
+    return posts.groupBy(
+        "post_id", *keep, F.xxhash64(*others).alias("h1"), F.hash(*others).alias("h2")
+    ).agg(F.lit(1).alias("one")).select(*keep)
+
+
 def late_post_report(posts: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
     """Per UTC creation hour over distinct post rows: rows with an arrival
     time, late and early ones, the worst lag in whole seconds (truncated
     toward zero) and rows without an arrival time."""
-    rows = posts.select("post_id", "author_id", "created_at", "arrived_at", "text", "lang", "client_app", "geo").distinct()
+    rows = distinct_rows(posts, keep=("created_at", "arrived_at"))
     keyed = rows.select(*hour_key_columns(F.col("created_at")), "arrived_at", _lag_micros().alias("lag"))
     has = F.col("arrived_at").isNotNull()
     agg = keyed.groupBy(*HOUR_KEY).agg(

@@ -26,15 +26,15 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path, jvm
 
-    def versions(self) -> list[int]:
-        """Numbers of the finished versions, oldest first."""
+    def versions(self, finished: bool = True) -> list[int]:
+        """Numbers of the finished versions (or of all started ones), oldest first."""
         fs, root, jvm = self._fs()
         if not fs.exists(root):
             return []
         found = []
         for status in fs.listStatus(root):
             m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if m and (not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
                 found.append(int(m.group(1)))
         return sorted(found)
 
@@ -48,8 +48,13 @@ class VersionedTable:
         return self.spark.read.parquet(self.path_of(done[-1]))
 
     def commit(self, rows: DataFrame) -> int:
-        """Write ``rows`` as the next version and return its number."""
-        done = self.versions()
-        version = done[-1] + 1 if done else 0
+        """Write ``rows`` as the next version and return its number.
+
+        The number follows every version ever started, finished or not, so
+        a commit that died half way (say, with its executors) never blocks
+        the next one; its unfinished folder is simply never read.
+        """
+        started = self.versions(finished=False)
+        version = started[-1] + 1 if started else 0
         rows.write.mode("errorifexists").parquet(self.path_of(version))
         return version
