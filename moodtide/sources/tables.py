@@ -11,13 +11,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Narrower integer types a column may be stored as and still be read as
+# the wanted wider one (partition columns, for one, come back as INT).
+_WIDENS_TO = {"bigint": {"tinyint", "smallint", "int"}, "int": {"tinyint", "smallint"}}
+
+
 def check_schema(found: StructType, wanted: StructType, what: str) -> None:
-    """Fail when a wanted column is missing or has another type."""
+    """Fail when a wanted column is missing or has another type (a
+    narrower integer type that widens losslessly is accepted)."""
     have = {f.name: f.dataType for f in found.fields}
     for field in wanted.fields:
         if field.name not in have:
             raise ValueError(f"{what}: column {field.name!r} is missing")
-        if have[field.name] != field.dataType:
+        widens = have[field.name].simpleString() in _WIDENS_TO.get(field.dataType.simpleString(), set())
+        if have[field.name] != field.dataType and not widens:
             raise ValueError(
                 f"{what}: column {field.name!r} has type {have[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}"
@@ -29,4 +36,4 @@ def read_checked(spark: SparkSession, path: str, schema: StructType, what: str)
     ``schema`` (so later columns of the file are pruned from the scan)."""
     df = spark.read.parquet(path)
     check_schema(df.schema, schema, what)
-    return df.select(*[f.name for f in schema.fields])
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -103,3 +103,41 @@ def test_report_stream_publishes_every_tick_once(spark, tmp_path, sf001):
     want = store_reports.publish_snapshots(spark, sf001)
     assert got.count() == want.count() == got.select("tick").distinct().count()
     assert got.exceptAll(want).isEmpty()
+
+
+def test_event_time_stream_drops_posts_behind_watermark(spark, tmp_path):
+    first = [post(1, "sunny", at(0), at(1)), post(2, "meh", at(100), at(101))]
+    late = [post(3, "sunny", at(20), at(150)), post(4, "gloomy", at(140), at(150))]
+    data = write_tables(spark, str(tmp_path / "tables"), first + late)
+    lex = inputs.lexicon(spark, data)
+    src, out, chk = (str(tmp_path / n) for n in ("src", "out", "chk"))
+
+    def run():
+        KS.event_time_counts(spark, src, lex, out, chk, watermark="10 seconds", available_now=True).awaitTermination()
+
+    stage(spark, src, first)
+    run()
+    stage(spark, src, late + HEARTBEAT)
+    run()
+    got = KS.read_counts(spark, out)
+    assert got.where("feel = 'joyful'").agg(F.sum("weight")).first()[0] == 6     # post 3 was too late
+    assert got.where("feel = 'sad'").agg(F.sum("weight")).first()[0] == 6        # post 4 was on time
+    full = cloud.event_time_sliding_counts(spark, data)
+    assert full.where("feel = 'joyful'").agg(F.sum("weight")).first()[0] == 12
+
+
+def test_store_upserts_replace_and_expire(spark, tmp_path):
+    from moodtide.operators.store import current_weights, upsert_weights, write_weights
+    from moodtide.sources.weights import read_weight_log
+    store = str(tmp_path / "store")
+    schema = "feel string, weight long, year int, month int, day int, hour int, written_at timestamp"
+    rows = lambda ws, t: spark.createDataFrame([(f, w, 2024, 2, 29, 23, at(t)) for f, w in ws], schema)
+    write_weights(rows([("sad", 5), ("joyful", 2)], 0), store, 1)
+    write_weights(rows([("sad", 9)], 10), store, 2)
+    write_weights(rows([("sad", 1)], 10), store, 2)            # a retry replaces the batch's rows
+    write_weights(rows([("calm", 4)], 400), store, 3)
+    log = read_weight_log(spark, store)
+    up = {r.feel: r.weight for r in upsert_weights(log).collect()}
+    assert up == {"sad": 1, "joyful": 2, "calm": 4}
+    now = {r.feel: r.weight for r in current_weights(log).collect()}
+    assert now == {"calm": 4}                                    # the others expired after 300 s
