@@ -312,3 +312,54 @@ def test_rank_shade_examples(spark, rank, shade):
     from moodtide.functions.scaling import rank_shade
     got = spark.range(1).select(rank_shade(F.lit(rank - 1)).alias("s")).first().s
     assert got == shade
+
+
+def _py_status(payload):
+    import re
+    from moodtide.sources.messages import STATUS_TIME_PATTERN
+    try:
+        v = json.loads(payload)
+    except ValueError:
+        return None
+    if not isinstance(v, dict) or "delete" in v or "limit" in v:
+        return None
+    if not isinstance(v.get("text"), str) or not isinstance(v.get("id"), int) or isinstance(v.get("id"), bool):
+        return None
+    if not isinstance(v.get("created_at"), str) or not re.match(STATUS_TIME_PATTERN, v["created_at"]):
+        return None
+    import datetime as dt
+    created = dt.datetime.strptime(v["created_at"], "%a %b %d %H:%M:%S %z %Y")
+    return v, created
+
+
+def test_message_posts_brute_force(spark, sf01):
+    msgs = spark.read.parquet(os.path.join(sf01, "post_messages.parquet")).collect()
+    best = {}
+    for m in sorted(msgs, key=lambda m: (m.received_at, m.shard, m.msg_offset)):
+        st = _py_status(m.payload)
+        if st is None:
+            continue
+        v, created = st
+        if v["id"] not in best:
+            coords = (v.get("coordinates") or {}).get("coordinates") if isinstance(v.get("coordinates"), dict) else None
+            geo = (coords[1], coords[0]) if coords else None
+            user = v.get("user") if isinstance(v.get("user"), dict) else {}
+            best[v["id"]] = (user.get("id"), created.timestamp(), m.received_at.timestamp(), v["text"], v.get("lang"), geo)
+    got = {}
+    for r in message_reports.message_posts(spark, sf01).collect():
+        geo = (r.geo.lat, r.geo.lon) if r.geo is not None else None
+        got[r.post_id] = (r.author_id, r.created_at.timestamp(), r.arrived_at.timestamp(), r.text, r.lang, geo)
+    assert got == best
+
+
+def test_message_cloud_matches_flagship_sql_over_parsed_posts(spark, sf01, tmp_path):
+    from moodtide.plans.reference_sql import reference_sql
+    from tests.compare import assert_same
+    folder = str(tmp_path)
+    message_reports.message_posts(spark, sf01).select(
+        "post_id", "author_id", "created_at", "arrived_at", "text", "lang",
+        F.lit(None).cast("string").alias("client_app"), "geo",
+    ).write.parquet(os.path.join(folder, "posts.parquet"))
+    for t in ("post_messages", "lexicon_lines", "weight_log", "subscriber_feed"):
+        spark.read.parquet(os.path.join(sf01, f"{t}.parquet")).write.parquet(os.path.join(folder, f"{t}.parquet"))
+    assert_same(message_reports.message_sentiment_cloud(spark, sf01), folder, reference_sql()["sentiment_cloud"])
