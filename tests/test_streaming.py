@@ -141,3 +141,19 @@ def test_store_upserts_replace_and_expire(spark, tmp_path):
     assert up == {"sad": 1, "joyful": 2, "calm": 4}
     now = {r.feel: r.weight for r in current_weights(log).collect()}
     assert now == {"calm": 4}                                    # the others expired after 300 s
+
+
+def test_stream_weight_log_feeds_the_store(spark, tmp_path):
+    from moodtide.operators.store import upsert_weights
+    data = write_tables(spark, str(tmp_path / "tables"), WAVE1 + WAVE2)
+    lex = inputs.lexicon(spark, data)
+    src, out, chk, log = (str(tmp_path / n) for n in ("src", "out", "chk", "log"))
+    stage(spark, src, WAVE1 + WAVE2 + HEARTBEAT)
+    CS.cloud_stream(spark, src, lex, out, chk, watermark="30 seconds", with_cloud=False, weight_log=log,
+                    available_now=True).awaitTermination()
+    weights = CS.read_weights(spark, out)
+    written = CS.read_stream_weight_log(spark, log)
+    assert written.select(F.col("written_at").alias("tick"), "feel", "weight").exceptAll(weights).isEmpty()
+    last = weights.agg(F.max("tick")).scalar()
+    final = {r.feel: r.weight for r in weights.where(F.col("tick") == last).collect()}
+    assert {r.feel: r.weight for r in upsert_weights(written).collect()} == final
