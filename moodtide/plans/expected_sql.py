@@ -7,7 +7,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     folder = resources.files("moodtide.plans") / "sql"
     if not folder.is_dir():
         return {}

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against straightforward Python
+"""Queries without expected-result SQL, checked against straightforward Python
 over the same rows, or against the bounds their approximations promise."""
 
 import json
@@ -353,7 +353,7 @@ def test_message_posts_brute_force(spark, sf01):
 
 
 def test_message_cloud_matches_flagship_sql_over_parsed_posts(spark, sf01, tmp_path):
-    from moodtide.plans.reference_sql import reference_sql
+    from moodtide.plans.expected_sql import expected_sql
     from tests.compare import assert_same
     folder = str(tmp_path)
     message_reports.message_posts(spark, sf01).select(
@@ -362,4 +362,4 @@ def test_message_cloud_matches_flagship_sql_over_parsed_posts(spark, sf01, tmp_p
     ).write.parquet(os.path.join(folder, "posts.parquet"))
     for t in ("post_messages", "lexicon_lines", "weight_log", "subscriber_feed"):
         spark.read.parquet(os.path.join(sf01, f"{t}.parquet")).write.parquet(os.path.join(folder, f"{t}.parquet"))
-    assert_same(message_reports.message_sentiment_cloud(spark, sf01), folder, reference_sql()["sentiment_cloud"])
+    assert_same(message_reports.message_sentiment_cloud(spark, sf01), folder, expected_sql()["sentiment_cloud"])
