@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,8 +74,13 @@ def author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.author_sessions(posts)
 
 
-def sampled_posts_per_feeling(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
-    """Up to 100 randomly drawn posts per feeling, with their text."""
+def sampled_posts_per_feeling(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
+    """Up to 100 randomly drawn posts per feeling, with their text.
+
+    Each run draws a new seed unless one is given, so every qualifying
+    post has the same chance of being picked in any run."""
+    if seed is None:
+        seed = random.randrange(1 << 31)
     return A.sample_posts_per_feeling(inputs.mentions(spark, data_dir), inputs.posts(spark, data_dir), n=100, seed=seed)
 
 

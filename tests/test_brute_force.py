@@ -363,3 +363,9 @@ def test_message_cloud_matches_flagship_sql_over_parsed_posts(spark, sf01, tmp_p
     for t in ("post_messages", "lexicon_lines", "weight_log", "subscriber_feed"):
         spark.read.parquet(os.path.join(sf01, f"{t}.parquet")).write.parquet(os.path.join(folder, f"{t}.parquet"))
     assert_same(message_reports.message_sentiment_cloud(spark, sf01), folder, expected_sql()["sentiment_cloud"])
+
+
+def test_sampling_seeds_differ_and_cover(spark, sf001):
+    a = {(r.feel, r.post_id) for r in audience_reports.sampled_posts_per_feeling(spark, sf001, seed=1).collect()}
+    b = {(r.feel, r.post_id) for r in audience_reports.sampled_posts_per_feeling(spark, sf001, seed=2).collect()}
+    assert len(a) == len(b) and a != b
