@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,14 +36,10 @@ def unmatched_hashtags(terms: DataFrame, lexicon: DataFrame, n: int = 50) -> Dat
     tags = terms.where(F.col("token").startswith("#")).select("term")
     missing = tags.join(F.broadcast(lexicon.select("term")), "term", "left_anti")
     counts = missing.groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
-    top = counts.orderBy(F.col("uses").desc(), F.col("term").asc()).limit(n)
-    return top.select(F.row_number().over(_global_order()).cast("int").alias("rank"), "term", "uses")
-
-
-def _global_order():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.col("uses").desc(), F.col("term").asc())
+    order = [F.col("uses").desc(), F.col("term").asc()]
+    top = counts.orderBy(*order).limit(n)
+    # The ranking window runs over the n kept rows only.
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "term", "uses")
 
 
 def coverage_by_day(rows: DataFrame, matched_rows: DataFrame) -> DataFrame:
