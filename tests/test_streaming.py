@@ -131,7 +131,10 @@ def test_store_upserts_replace_and_expire(spark, tmp_path):
     from moodtide.sources.weights import read_weight_log
     store = str(tmp_path / "store")
     schema = "feel string, weight long, year int, month int, day int, hour int, written_at timestamp"
-    rows = lambda ws, t: spark.createDataFrame([(f, w, 2024, 2, 29, 23, at(t)) for f, w in ws], schema)
+
+    def rows(ws, t):
+        return spark.createDataFrame([(f, w, 2024, 2, 29, 23, at(t)) for f, w in ws], schema)
+
     write_weights(rows([("sad", 5), ("joyful", 2)], 0), store, 1)
     write_weights(rows([("sad", 9)], 10), store, 2)
     write_weights(rows([("sad", 1)], 10), store, 2)            # a retry replaces the batch's rows
