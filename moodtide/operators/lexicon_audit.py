@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodtide.config import LEXICON_BROADCAST_LIMIT
+
 
 def lexicon_conflicts(entries: DataFrame) -> DataFrame:
     """Terms on two or more lines: their line count, distinct feelings (by
@@ -34,7 +36,12 @@ def unused_terms(lexicon: DataFrame, mentions: DataFrame) -> DataFrame:
 def unmatched_hashtags(terms: DataFrame, lexicon: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` most used hashtag terms that are not lexicon terms."""
     tags = terms.where(F.col("token").startswith("#")).select("term")
-    missing = tags.join(F.broadcast(lexicon.select("term")), "term", "left_anti")
+    known = lexicon.select("term")
+    # Broadcast only a lexicon whose size is checked; a larger one is
+    # anti-joined with a shuffle.
+    if known.count() <= LEXICON_BROADCAST_LIMIT:
+        known = F.broadcast(known)
+    missing = tags.join(known, "term", "left_anti")
     counts = missing.groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
     order = [F.col("uses").desc(), F.col("term").asc()]
     top = counts.orderBy(*order).limit(n)
