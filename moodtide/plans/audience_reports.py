@@ -90,6 +90,12 @@ def feeling_by_client_app(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.feeling_share_by(inputs.mentions(spark, data_dir, keep=("client_app",)), "client_app")
 
 
+def feeling_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rhythm of feelings: mentions per UTC hour of the day (0-23,
+    all days together) and feeling, and each feeling's share of its hour."""
+    return A.feeling_share_by(inputs.mentions(spark, data_dir), "hour")
+
+
 def hashtag_feeling_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feeling, how many of its mentions were written as hashtags."""
     return A.hashtag_share(match_tokens(inputs.posts(spark, data_dir), inputs.lexicon(spark, data_dir)))
