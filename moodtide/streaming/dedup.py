@@ -30,7 +30,9 @@ class FirstArrivalWriter:
     """``foreachBatch`` body appending posts whose id was not written before.
 
     ``prepare`` turns the raw micro-batch into one row per post id (its
-    earliest copy in the batch) with a non-null ``created_at``.
+    earliest copy in the batch) with a non-null ``created_at``, the
+    rejected rows (or None), and any DataFrames it cached, which are
+    released once the batch is written.
     """
 
     def __init__(self, out: str, prepare, quarantine: str | None = None):
@@ -40,36 +42,39 @@ class FirstArrivalWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        cached = [batch.persist()]
         try:
-            posts, rejected = self.prepare(batch)
+            posts, rejected, held = self.prepare(cached[0])
+            cached.extend(held)
             if self.quarantine is not None and rejected is not None:
                 write_batch(rejected, self.quarantine, batch_id)
-            posts = posts.withColumn(HOUR_PARTITION, _hour(F.col("created_at"))).persist()
-            hours = [r[0] for r in posts.select(HOUR_PARTITION).distinct().collect()]
+            hourly = posts.withColumn(HOUR_PARTITION, _hour(F.col("created_at"))).persist()
+            cached.append(hourly)
+            hours = [r[0] for r in hourly.select(HOUR_PARTITION).distinct().collect()]
             earlier = read_before(spark, self.out, batch_id)
+            fresh = hourly
             if earlier is not None and hours:
                 seen = earlier.where(F.col(HOUR_PARTITION).isin(hours)).select("post_id", HOUR_PARTITION)
-                posts = posts.join(seen, ["post_id", HOUR_PARTITION], "left_anti")
-            write_batch(posts, self.out, batch_id, partition_by=(HOUR_PARTITION,))
-            posts.unpersist()
+                fresh = hourly.join(seen, ["post_id", HOUR_PARTITION], "left_anti")
+            write_batch(fresh, self.out, batch_id, partition_by=(HOUR_PARTITION,))
         finally:
-            batch.unpersist()
+            for df in cached:
+                df.unpersist()
 
 
-def earliest_posts(batch: DataFrame) -> tuple[DataFrame, None]:
+def earliest_posts(batch: DataFrame) -> tuple[DataFrame, None, tuple[DataFrame, ...]]:
     """Per post id, the copy with the earliest arrival time."""
     timed = batch.withColumn("arrival_time", F.coalesce("arrived_at", "created_at"))
     row = F.struct("author_id", "created_at", "arrival_time", "text")
     first = timed.groupBy("post_id").agg(F.min_by(row, "arrival_time").alias("r"))
-    return first.select("post_id", "r.author_id", "r.created_at", "r.arrival_time", "r.text"), None
+    return first.select("post_id", "r.author_id", "r.created_at", "r.arrival_time", "r.text"), None, ()
 
 
-def valid_message_posts(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse raw messages: earliest valid status per id, and rejected messages."""
+def valid_message_posts(batch: DataFrame) -> tuple[DataFrame, DataFrame, tuple[DataFrame, ...]]:
+    """Parse raw messages once: earliest valid status per id, and rejected messages."""
     parsed = parse_messages(batch).persist()
     rejected = parsed.where(F.col("reason").isNotNull()).select("shard", "msg_offset", "received_at", "reason")
-    return earliest_statuses(parsed), rejected
+    return earliest_statuses(parsed), rejected, (parsed,)
 
 
 def _start(stream: DataFrame, writer, checkpoint: str, available_now: bool, processing_time: str):
