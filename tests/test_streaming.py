@@ -27,6 +27,10 @@ WAVE2 = [
 HEARTBEAT = [post(-1, None, at(86_400), at(86_400))]
 
 
+def cached_rdds(spark):
+    return set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+
+
 def stage(spark, folder, rows):
     spark.createDataFrame(rows, POSTS_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
@@ -75,6 +79,7 @@ def test_dedup_stream_keeps_earliest_copy(spark, tmp_path):
     def run():
         DS.dedup_posts_stream(spark, src, out, chk, available_now=True).awaitTermination()
 
+    cached_before = cached_rdds(spark)
     stage(spark, src, WAVE1)
     run()
     stage(spark, src, WAVE2)
@@ -82,6 +87,8 @@ def test_dedup_stream_keeps_earliest_copy(spark, tmp_path):
     run()
     rows = {r.post_id: r for r in DS.read_deduped(spark, out).collect()}
     assert sorted(rows) == [1, 2, 3, 4, 5]
+    # Nothing a micro-batch cached outlives the batch.
+    assert cached_rdds(spark) == cached_before
     assert rows[2].arrival_time.timestamp() == at(4).timestamp()
     assert rows[1].arrival_time.timestamp() == at(1).timestamp()
     assert rows[3].arrival_time.timestamp() == at(20).timestamp()
