@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.config import checkpoint_root
+
 SUMMARY_SCHEMA = "item string, est long, n long"
 
 
@@ -46,11 +48,18 @@ def _summarize(k: int):
 def frequent_items(items: DataFrame, column: str, k: int = 4000) -> tuple[DataFrame, F.Column]:
     """Merged summary ``item, est`` of a column, and the input row count
     ``N`` as a scalar column.  Estimates never exceed the true count and
-    fall short of it by at most ``N / (k + 1)``."""
+    fall short of it by at most ``N / (k + 1)``.
+
+    The merged summary is checkpointed once, so the count and the
+    estimates read it back instead of each scanning and summarizing the
+    input again.
+    """
     summaries = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull()).mapInPandas(
         _summarize(k), SUMMARY_SCHEMA
     )
     merged = summaries.groupBy("item").agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
+    checkpoint_root(items.sparkSession)
+    merged = merged.checkpoint(eager=True)
     total = merged.where(F.col("item").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
     return merged.where(F.col("item").isNotNull()).select("item", "est"), total
 
