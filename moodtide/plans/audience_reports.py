@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.operators import audience as A
-from moodtide.operators.matching import match_feelings, match_tokens
+from moodtide.functions.text import lookup_term
+from moodtide.operators.matching import lexicon_for_join, match_feelings, match_tokens
 from moodtide.plans import inputs
 
 
@@ -62,16 +63,23 @@ def author_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posting sessions per author split at five-minute silences, with mentions.
 
     Each distinct post counts once: copies share author, time and text, so
-    a post's mentions are its distinct matched token positions.
+    a post's mentions are its distinct matched token positions.  Posts are
+    scanned once: every piece (one null piece for a post without text) is
+    left-joined to the lexicon, and one aggregation per post gives its
+    author, time and mentions.
     """
-    per_post = inputs.posts(spark, data_dir).groupBy("post_id").agg(
-        F.min("author_id").alias("author_id"), F.min("created_at").alias("created_at")
+    pieces = inputs.posts(spark, data_dir).select(
+        "post_id", "author_id", "created_at", F.posexplode_outer(F.split("text", " ", -1)).alias("pos", "token")
     )
-    m = inputs.mentions(spark, data_dir).groupBy("post_id").agg(F.count_distinct("pos").alias("mentions"))
-    posts = per_post.join(m, "post_id", "left").select(
-        "author_id", "created_at", F.coalesce("mentions", F.lit(0)).cast("long").alias("mentions")
+    terms = pieces.withColumn("term", lookup_term(F.col("token")))
+    joined = terms.join(lexicon_for_join(inputs.lexicon(spark, data_dir)), "term", "left")
+    matched_pos = F.when(F.col("feel").isNotNull() & (F.col("term") != ""), F.col("pos"))
+    posts = joined.groupBy("post_id").agg(
+        F.min("author_id").alias("author_id"),
+        F.min("created_at").alias("created_at"),
+        F.count_distinct(matched_pos).cast("long").alias("mentions"),
     )
-    return A.author_sessions(posts)
+    return A.author_sessions(posts.select("author_id", "created_at", "mentions"))
 
 
 def sampled_posts_per_feeling(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
