@@ -9,8 +9,6 @@ they will for new texts.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.llm.corpus import labelled_sample, table
+from moodtide.llm.words import LETTERS, WordBatch, mix, span_hashes, word_batches
 
-LETTERS = re.compile(r"[^\W\d_]+")
-
-# Lengths of the word beginnings that count as stems.
-STEM_LETTERS = (4, 5, 7)
+# Lengths in bytes of the word beginnings that count as stems.
+STEMS = (4, 5, 7)
 
 # Labelled rows to learn from: at most this many with and without the last
 # category, and at most this many characters of each.
@@ -36,12 +33,17 @@ MIN_GAIN = 14.0
 THRESHOLD = 0.5
 
 
-def words_of(text: str | None) -> set[str]:
-    """The text's distinct words, and word beginnings marked with a star: an
-    insult is known by its stem whatever ending it takes."""
-    words = set(LETTERS.findall(text.lower())) if text else set()
-    stems = {w[:n] for n in STEM_LETTERS for w in words if len(w) > n}
-    return words.union([s + "*" for s in stems])
+def text_words(words: WordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words and of their beginnings, each with its text's number:
+    an insult is known by its stem whatever ending it takes."""
+    hashes, texts = [words.hashes], [words.text_of]
+    sizes = words.ends - words.starts
+    for n in STEMS:
+        longer = sizes > n
+        starts = words.starts[longer]
+        hashes.append(mix(span_hashes(words.lower, starts, starts + n) + np.uint64(n)))
+        texts.append(words.text_of[longer])
+    return np.concatenate(hashes), np.concatenate(texts)
 
 
 def _sigmoid(z):
@@ -60,22 +62,23 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 150, rate: float = 0
     return w
 
 
-def informative_words(words: list[set[str]], y: np.ndarray, limit: int) -> list[str]:
-    """Words whose presence tells most about ``y``, among words in at least five texts."""
-    n, pos = len(words), float(y.sum())
-    total, within = Counter(), Counter()
-    for w, label in zip(words, y):
-        total.update(w)
-        if label:
-            within.update(w)
-
-    def gain(word: str) -> float:
-        a, b = within[word], total[word]
-        cells = ((a, b * pos / n), (b - a, b * (n - pos) / n), (pos - a, (n - b) * pos / n))
-        return sum(o * np.log(o / e) for o, e in cells if o > 0 and e > 0)
-
-    gains = {w: gain(w) for w, c in total.items() if c >= 5}
-    return sorted((w for w, g in gains.items() if g >= MIN_GAIN), key=lambda w: (-gains[w], w))[:limit]
+def informative_words(hashes: np.ndarray, texts: np.ndarray, y: np.ndarray, limit: int) -> np.ndarray:
+    """Words whose presence tells most about ``y``, among words in at least five
+    texts. Each word must stand once for each text that has it."""
+    words, which, total = np.unique(hashes, return_inverse=True, return_counts=True)
+    within = np.bincount(which, weights=y[texts], minlength=len(words))
+    n, pos = len(y), float(y.sum())
+    gain = np.zeros(len(words))
+    for seen, expected in (
+        (within, total * pos / n),
+        (total - within, total * (n - pos) / n),
+        (pos - within, (n - total) * pos / n),
+    ):
+        real = (seen > 0) & (expected > 0)
+        gain[real] += seen[real] * np.log(seen[real] / expected[real])
+    gain[total < 5] = 0
+    order = np.lexsort((words, -gain))[:limit]
+    return words[order[gain[order] >= MIN_GAIN]]
 
 
 @dataclass
@@ -83,49 +86,55 @@ class ToxicityChain:
     """One linear model per category, in chain order."""
 
     categories: list[str]
-    vocabulary: dict[str, int]
+    vocabulary: np.ndarray
     weights: list[np.ndarray]
 
     @classmethod
     def fit(cls, texts: list[str], labels: np.ndarray, categories: list[str], folds: int = 3) -> ToxicityChain:
         """``labels`` has a row per text and a 0/1 column per category."""
-        words = [words_of(t) for t in texts]
-        chosen = dict.fromkeys(
-            w for k in range(len(categories)) for w in informative_words(words, labels[:, k], WORDS_PER_CATEGORY)
-        ) if texts else {}
-        chain = cls(list(categories), {w: i for i, w in enumerate(chosen)}, [])
-        x = chain._features(words)
+        if not texts:
+            none = [np.zeros(1 + k) for k in range(len(categories))]
+            return cls(list(categories), np.zeros(0, dtype=np.uint64), none)
+        pairs, before = [], 0
+        for words in word_batches(pa.array(texts, pa.string()), LETTERS):
+            hashes, owner = text_words(words)
+            pairs.append(np.unique(np.rec.fromarrays([hashes, owner + before])))
+            before += len(words)
+        hashes, owner = (np.concatenate([p[f] for p in pairs]) for f in ("f0", "f1"))
+        chosen = [informative_words(hashes, owner, labels[:, k], WORDS_PER_CATEGORY) for k in range(len(categories))]
+        chain = cls(list(categories), np.unique(np.concatenate(chosen)), [])
+        x = np.zeros((len(texts), len(chain.vocabulary) + 1 + len(categories)), dtype=np.float32)
+        x[:, 0] = 1.0
+        at, known = chain._places(hashes)
+        x[owner[known], at[known] + 1] = 1.0
         fold = np.arange(len(texts)) % folds
         for k in range(len(categories)):
-            y = labels[:, k] if texts else np.zeros(0)
-            if not len(y):
-                chain.weights.append(np.zeros(x.shape[1]))
-            else:
-                chain.weights.append(fit_logistic(x, y))
-            held = np.zeros(len(y))
-            if k + 1 < len(categories):
-                for f in range(folds):
-                    if (fold == f).any() and (fold != f).any():
-                        held[fold == f] = _sigmoid(x[fold == f] @ fit_logistic(x[fold != f], y[fold != f]))
-            x = np.column_stack([x, held.astype(x.dtype)])
+            y, own = labels[:, k], 1 + len(chain.vocabulary) + k
+            chain.weights.append(fit_logistic(x[:, :own], y))
+            for f in range(folds if k + 1 < len(categories) else 0):
+                if (fold == f).any() and (fold != f).any():
+                    x[fold == f, own] = _sigmoid(x[fold == f, :own] @ fit_logistic(x[fold != f, :own], y[fold != f]))
         return chain
 
-    def _features(self, words: list[set[str]]) -> np.ndarray:
-        """A constant and a 0/1 column per vocabulary word."""
-        x = np.zeros((len(words), len(self.vocabulary) + 1), dtype=np.float32)
-        x[:, 0] = 1.0
-        for i, w in enumerate(words):
-            x[i, [self.vocabulary[t] + 1 for t in w & self.vocabulary.keys()]] = 1.0
-        return x
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place in the vocabulary, and whether it is there at all."""
+        if not len(self.vocabulary):
+            return np.zeros(len(hashes), dtype=np.int64), np.zeros(len(hashes), dtype=bool)
+        at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
+        return at, self.vocabulary[at] == hashes
 
-    def probabilities(self, texts: list[str | None]) -> np.ndarray:
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
         """A row per text, a column per category. No text: the models' constants."""
-        out = np.zeros((len(texts), len(self.categories)))
         size = len(self.vocabulary) + 1
-        table = np.column_stack([w[:size] for w in self.weights])
-        for i, text in enumerate(texts):
-            hits = [self.vocabulary[t] + 1 for t in words_of(text) & self.vocabulary.keys()]
-            out[i] = table[0] + table[hits].sum(axis=0)
+        table = np.column_stack([w[:size] for w in self.weights]).astype(np.float64)
+        parts = [np.zeros((0, len(self.categories)))]
+        for words in word_batches(texts, LETTERS):
+            hashes, owner = text_words(words)
+            at, known = self._places(hashes)
+            owner, at = np.divmod(np.unique(owner[known] * size + at[known]), size)
+            sums = [np.bincount(owner, weights=table[at + 1, k], minlength=len(words)) for k in range(table.shape[1])]
+            parts.append(np.column_stack(sums) + table[0])
+        out = np.concatenate(parts)
         for k, w in enumerate(self.weights):
             out[:, k] = _sigmoid(out[:, k] + out[:, :k] @ w[size:])
         return out
@@ -136,7 +145,7 @@ class ToxicityChain:
 
         @F.arrow_udf(", ".join(f"`{c}` double" for c in self.categories))
         def score(batch: pa.Array) -> pa.Array:
-            p = self.probabilities(batch.to_pylist())
+            p = self.probabilities(batch)
             return pa.StructArray.from_arrays([pa.array(p[:, k]) for k in range(p.shape[1])], fields=fields)
 
         return score(text)

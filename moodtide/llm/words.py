@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+# Bytes of A-Z, a-z and of all signs outside ASCII.
+LETTERS = (np.arange(256) >= 128) | np.isin(np.arange(256) & 0xDF, np.arange(65, 91))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 # Bytes of text worked on at once; a longer text is a piece of its own.
@@ -103,8 +105,11 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def word_batches(texts: pa.Array) -> Iterator[WordBatch]:
-    """The texts in order, in pieces of bounded size. Null counts as empty."""
+def word_batches(texts: pa.Array, kinds: np.ndarray = ~SPACE) -> Iterator[WordBatch]:
+    """The texts in order, in pieces of bounded size. Null counts as empty.
+
+    ``kinds`` tells for each byte whether words consist of it.
+    """
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     if not len(texts):
         return
@@ -114,13 +119,13 @@ def word_batches(texts: pa.Array) -> Iterator[WordBatch]:
     a = 0
     while a < len(texts):
         b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + PIECE_BYTES, "right")) - 1)
-        yield split_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+        yield split_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], kinds)
         a = b
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray) -> WordBatch:
+def split_words(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray) -> WordBatch:
     """The words of the texts that lie in ``data`` between consecutive ``bounds``."""
-    inside = ~SPACE[data]
+    inside = kinds[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
