@@ -22,15 +22,11 @@ def _lag_micros() -> F.Column:
 def distinct_rows(posts: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """One row per distinct posts row, carrying only ``keep`` columns.
 
-    Rows are told apart by ``post_id``, ``keep`` and two independent hashes
-    (96 bits) of every other column, so the shuffle carries a few numbers
-    per row instead of the post text; two different rows would have to
-    share their id, their ``keep`` values and both hashes to be merged.
+    Rows are compared column by column, nulls included. Only the text is
+    replaced by its SHA-256, so that the shuffle carries no long texts.
     """
-    others = [c for c in posts.columns if c not in ("post_id", *keep)]
-    return posts.groupBy(
-        "post_id", *keep, F.xxhash64(*others).alias("h1"), F.hash(*others).alias("h2")
-    ).agg(F.lit(1).alias("one")).select(*keep)
+    key = [F.sha2(F.col(c), 256).alias(c) if c == "text" else F.col(c) for c in posts.columns]
+    return posts.select(*key).distinct().select(*keep)
 
 
 def late_post_report(posts: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
