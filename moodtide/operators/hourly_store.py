@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 HOURLY_COLUMNS = ["feel", "year", "month", "day", "hour", "weight"]
 DAY_PARTITIONS = ["year", "month", "day"]
+# Stated, not inferred: a table without rows has no file to infer it from.
+STORED_SCHEMA = "feel string, hour int, weight bigint, year int, month int, day int"
 
 
 def write_hourly_table(counts: DataFrame, path: str) -> None:
@@ -19,7 +21,7 @@ def write_hourly_table(counts: DataFrame, path: str) -> None:
 
 
 def read_hourly_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*HOURLY_COLUMNS)
+    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*HOURLY_COLUMNS)
 
 
 def slice_hours(hourly: DataFrame, year: int, month: int, day: int, from_hour: int) -> DataFrame:
@@ -46,5 +48,5 @@ def merge_load(counts: DataFrame, path: str, load_id: str) -> None:
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """The merged table: weights summed over all loads per (feel, hour key)."""
-    rows = spark.read.parquet(path)
+    rows = spark.read.schema(f"{STORED_SCHEMA}, load_id string").parquet(path)
     return rows.groupBy("feel", "year", "month", "day", "hour").agg(F.sum("weight").cast("long").alias("weight"))

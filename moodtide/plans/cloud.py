@@ -4,7 +4,7 @@ totals, and the sized, ranked snapshots built from them."""
 from __future__ import annotations
 
 import calendar
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from moodtide.operators.hourly_store import (
     merge_load,
     read_hourly_table,
     read_merged,
-    slice_hours,
     write_hourly_table,
 )
 from moodtide.operators.trends import hour_over_hour, spikes
@@ -122,8 +121,14 @@ def hourly_feeling_table(spark: SparkSession, data_dir: str, out: str | None = N
 
 def time_slice(spark: SparkSession, data_dir: str, year: int = SLICE_YEAR, month: int = SLICE_MONTH,
                day: int = SLICE_DAY, from_hour: int = SLICE_FROM_HOUR) -> DataFrame:
-    """One day of the stored hourly table from ``from_hour`` onward."""
-    return slice_hours(hourly_feeling_table(spark, data_dir), year, month, day, from_hour)
+    """Mentions per feeling and creation hour of one UTC day from ``from_hour``
+    onward. Only posts created in that time are read."""
+    midnight = datetime(year, month, day, tzinfo=timezone.utc)
+    m = inputs.mentions(spark, data_dir, keep=("created_at",)).where(
+        (F.col("created_at") >= F.lit(midnight + timedelta(hours=from_hour)))
+        & (F.col("created_at") < F.lit(midnight + timedelta(days=1)))
+    )
+    return C.hourly_counts(m).select("feel", *HOUR_KEY, "weight")
 
 
 def sliced_report(spark: SparkSession, data_dir: str, year: int = SLICE_YEAR, month: int = SLICE_MONTH,

@@ -24,11 +24,9 @@ def test_partial_aggregation_before_first_shuffle(spark, sf001):
     assert "partial_count" in text
 
 
-def test_time_slice_prunes_day_partitions(spark, sf001):
-    df = cloud.time_slice(spark, sf001)
-    text = plan_text(df)
-    assert "PartitionFilters: [isnotnull(year" in text and "(day#" in text
-
+def test_time_slice_reads_only_its_posts(spark, sf001):
+    plan = cloud.time_slice(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(created_at" in plan and "LessThan(created_at" in plan
 
 def test_top_k_limits_groups_before_shuffle(spark, sf001):
     from moodtide.plans import audience_reports
