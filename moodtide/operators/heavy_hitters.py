@@ -1,72 +1,27 @@
-"""Approximate frequent items with mergeable Misra-Gries summaries.
-
-Each task reduces its rows to at most ``k`` counters: exact counts are
-taken per task (vectorized in pandas), then the (k+1)-th largest count is
-subtracted from every counter and non-positive ones are dropped.  A
-counter then underestimates the task's true count by at most
-``n_task / (k + 1)``.  Summing the summaries of all tasks keeps the bound
-for the whole input: every estimate lies in ``[true - N / (k + 1), true]``.
-Only ``k`` rows per task cross the shuffle, however large the vocabulary.
-"""
+"""Approximate frequent items from Spark's mergeable frequent-items sketch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.config import checkpoint_root
-
-SUMMARY_SCHEMA = "item string, est long, n long"
-
+# Items that each task's sketch tracks. A count is off by at most a few times the
+# row count divided by this, so 0.01% of the rows here.
+TRACKED_ITEMS = 50_000
 
-def _summarize(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        n = 0
-        for b in batches:
-            col = b["item"]
-            n += len(col)
-            vc = col.value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            yield pd.DataFrame({"item": [None], "est": [0], "n": [n]}).astype({"est": "int64", "n": "int64"})
-            return
-        counts = counts.astype("int64")
-        if len(counts) > k:
-            cut = int(counts.nlargest(k + 1).iloc[-1])
-            counts = counts[counts > cut] - cut
-        out = pd.DataFrame({"item": counts.index.astype(object), "est": counts.to_numpy(), "n": 0})
-        total = pd.DataFrame({"item": [None], "est": [0], "n": [n]})
-        yield pd.concat([out, total], ignore_index=True).astype({"est": "int64", "n": "int64"})
 
-    return run
+def approx_top_items(items: DataFrame, column: str, min_share: float, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """``item, est`` for every item whose estimated count is at least
+    ``min_share`` of all rows. Null items are left out.
 
-
-def frequent_items(items: DataFrame, column: str, k: int = 4000) -> tuple[DataFrame, F.Column]:
-    """Merged summary ``item, est`` of a column, and the input row count
-    ``N`` as a scalar column.  Estimates never exceed the true count and
-    fall short of it by at most ``N / (k + 1)``.
-
-    The merged summary is checkpointed once, so the count and the
-    estimates read it back instead of each scanning and summarizing the
-    input again.
+    Tasks send sketches of bounded size through the shuffle, whatever the
+    vocabulary. At most ``1 / min_share`` items can reach the share, so the
+    sketch is asked for as many and a few more.
     """
-    summaries = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull()).mapInPandas(
-        _summarize(k), SUMMARY_SCHEMA
+    known = items.where(F.col(column).isNotNull()).select(F.col(column).alias("item"))
+    most = int(1.1 / min_share) + 1
+    top = known.agg(
+        F.expr(f"approx_top_k(item, {most}, {max(tracked, most)})").alias("top"), F.count("*").alias("n")
     )
-    merged = summaries.groupBy("item").agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
-    checkpoint_root(items.sparkSession)
-    merged = merged.checkpoint(eager=True)
-    total = merged.where(F.col("item").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
-    return merged.where(F.col("item").isNotNull()).select("item", "est"), total
-
-
-def approx_top_items(items: DataFrame, column: str, n: int = 100, min_share: float = 0.001, k: int = 4000) -> DataFrame:
-    """Up to ``n`` items by estimated count, each with an estimate of at
-    least ``min_share`` of all rows (so its true count is at least that)."""
-    summary, total = frequent_items(items, column, k)
-    kept = summary.where(F.col("est") >= total * F.lit(min_share))
-    return kept.orderBy(F.col("est").desc(), F.col("item").asc()).limit(n)
+    rows = top.select("n", F.explode("top").alias("t"))
+    return rows.where(F.col("t.count") >= F.col("n") * min_share).select("t.item", F.col("t.count").alias("est"))

@@ -47,6 +47,7 @@ def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 100 most frequent terms, matched or not, with estimated counts."""
-    top = approx_top_items(inputs.post_terms(spark, data_dir), "term", n=100, min_share=0.001)
+    """Terms that make up about 0.15% of all terms or more, matched or not,
+    with estimated counts: none above 0.2% is missing, none below 0.1% is there."""
+    top = approx_top_items(inputs.post_terms(spark, data_dir), "term", min_share=0.0015)
     return top.select(F.col("item").alias("term"), "est")

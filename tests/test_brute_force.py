@@ -4,6 +4,7 @@ over the same rows, or against the bounds their approximations promise."""
 import json
 import math
 import os
+from datetime import datetime
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -82,13 +83,7 @@ def test_approx_top_terms_bounds(spark, sf001):
     counts = Counter(r.term for r in posts_reports.tokenize(spark, sf001).select("term").collect())
     n = sum(counts.values())
     got = {r.term: r.est for r in posts_reports.approx_top_terms(spark, sf001).collect()}
-    assert len(got) <= 100
-    # A term above 0.2% may only be missing when 100 terms with at least
-    # its (lower-bounded) count fill the report.
-    floor = min(got.values())
-    for term, c in counts.items():
-        if c > 0.002 * n and term not in got:
-            assert len(got) == 100 and floor >= c - 0.0005 * n
+    assert {t for t, c in counts.items() if c > 0.002 * n} <= got.keys()
     for term, est in got.items():
         assert abs(est - counts[term]) <= 0.0005 * n
         assert counts[term] >= 0.001 * n
@@ -369,3 +364,23 @@ def test_sampling_seeds_differ_and_cover(spark, sf001):
     a = {(r.feel, r.post_id) for r in audience_reports.sampled_posts_per_feeling(spark, sf001, seed=1).collect()}
     b = {(r.feel, r.post_id) for r in audience_reports.sampled_posts_per_feeling(spark, sf001, seed=2).collect()}
     assert len(a) == len(b) and a != b
+
+
+def test_late_post_report_tells_rows_apart_by_where_a_null_stands(spark):
+    from moodtide.operators.arrivals import late_post_report
+    from moodtide.sources.posts import POSTS_SCHEMA
+
+    at = datetime(2024, 2, 29, 12, 0)
+    rows = [(1, 1, at, at, None, "en", "en", None), (1, 1, at, at, "en", None, "en", None), (1, 1, at, at, "en", "en", None, None)]
+    report = late_post_report(spark.createDataFrame(rows + rows, POSTS_SCHEMA)).collect()
+    assert [r.posts for r in report] == [3]
+
+
+def test_hourly_tables_without_a_mention_are_empty(spark, tmp_path):
+    from moodtide.operators.hourly_store import merge_load, read_hourly_table, read_merged, write_hourly_table
+
+    none = spark.createDataFrame([], "feel string, year int, month int, day int, hour int, weight bigint")
+    write_hourly_table(none, str(tmp_path / "hourly"))
+    merge_load(none, str(tmp_path / "merged"), "first")
+    assert read_hourly_table(spark, str(tmp_path / "hourly")).count() == 0
+    assert read_merged(spark, str(tmp_path / "merged")).count() == 0
