@@ -2,10 +2,9 @@
 messages into a posts table.
 
 Each micro-batch keeps, per post id, its earliest copy in the batch, then
-drops ids already written by earlier batches.  Copies of a post share its
-creation time, so the table is partitioned by creation hour and the check
-against earlier batches reads only the hours the batch touches (a set
-bounded by the time span, not by the data).
+drops ids already written by earlier batches.  Copies of a post need not
+share their creation time, so ids are compared with all earlier ones; of the
+earlier batches only the id column is read.
 """
 
 from __future__ import annotations
@@ -15,10 +14,11 @@ from pyspark.sql import functions as F
 
 from moodtide.config import MICROS
 from moodtide.sources.messages import earliest_statuses, parse_messages, read_messages
-from moodtide.sources.posts import read_posts
+from moodtide.sources.posts import POSTS_SCHEMA, read_posts
 from moodtide.streaming.tables import read_before, write_batch
 
 HOUR_PARTITION = "created_hour"
+QUARANTINE_SCHEMA = "shard int, msg_offset bigint, received_at timestamp, reason string"
 
 
 def _hour(ts: F.Column) -> F.Column:
@@ -47,15 +47,14 @@ class FirstArrivalWriter:
             posts, rejected, held = self.prepare(cached[0])
             cached.extend(held)
             if self.quarantine is not None and rejected is not None:
+                known = read_before(spark, self.quarantine, batch_id, f"{QUARANTINE_SCHEMA}, batch_id bigint")
+                if known is not None:
+                    rejected = rejected.join(known.select("shard", "msg_offset"), ["shard", "msg_offset"], "left_anti")
                 write_batch(rejected, self.quarantine, batch_id)
             hourly = posts.withColumn(HOUR_PARTITION, _hour(F.col("created_at"))).persist()
             cached.append(hourly)
-            hours = [r[0] for r in hourly.select(HOUR_PARTITION).distinct().collect()]
-            earlier = read_before(spark, self.out, batch_id)
-            fresh = hourly
-            if earlier is not None and hours:
-                seen = earlier.where(F.col(HOUR_PARTITION).isin(hours)).select("post_id", HOUR_PARTITION)
-                fresh = hourly.join(seen, ["post_id", HOUR_PARTITION], "left_anti")
+            earlier = read_before(spark, self.out, batch_id, f"post_id bigint, {HOUR_PARTITION} bigint, batch_id bigint")
+            fresh = hourly if earlier is None else hourly.join(earlier.select("post_id"), "post_id", "left_anti")
             write_batch(fresh, self.out, batch_id, partition_by=(HOUR_PARTITION,))
         finally:
             for df in cached:
@@ -73,8 +72,10 @@ def earliest_posts(batch: DataFrame) -> tuple[DataFrame, None, tuple[DataFrame,
 def valid_message_posts(batch: DataFrame) -> tuple[DataFrame, DataFrame, tuple[DataFrame, ...]]:
     """Parse raw messages once: earliest valid status per id, and rejected messages."""
     parsed = parse_messages(batch).persist()
-    rejected = parsed.where(F.col("reason").isNotNull()).select("shard", "msg_offset", "received_at", "reason")
-    return earliest_statuses(parsed), rejected, (parsed,)
+    # Reads of the same place in a shard are one message: the first one counts.
+    first = F.min_by(F.struct("received_at", "reason"), "received_at").alias("r")
+    rejected = parsed.where(F.col("reason").isNotNull()).groupBy("shard", "msg_offset").agg(first)
+    return earliest_statuses(parsed), rejected.select("shard", "msg_offset", "r.*"), (parsed,)
 
 
 def _start(stream: DataFrame, writer, checkpoint: str, available_now: bool, processing_time: str):
@@ -103,12 +104,14 @@ def ingest_messages_stream(spark: SparkSession, messages_source: str, out: str,
 
 
 def read_deduped(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("post_id", "author_id", "created_at", "arrival_time", "text")
+    schema = "post_id bigint, author_id bigint, created_at timestamp, arrival_time timestamp, text string"
+    return spark.read.schema(schema).parquet(out)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("post_id", "author_id", "created_at", "arrived_at", "text", "lang", "geo")
+    rows = spark.read.schema(POSTS_SCHEMA).parquet(out)
+    return rows.select("post_id", "author_id", "created_at", "arrived_at", "text", "lang", "geo")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("shard", "msg_offset", "received_at", "reason")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)

@@ -167,3 +167,18 @@ def test_stream_weight_log_feeds_the_store(spark, tmp_path):
     last = weights.agg(F.max("tick")).scalar()
     final = {r.feel: r.weight for r in weights.where(F.col("tick") == last).collect()}
     assert {r.feel: r.weight for r in upsert_weights(written).collect()} == final
+
+
+def test_ingestion_survives_a_first_batch_of_rejects_and_keeps_each_once(spark, tmp_path):
+    # The payloads are made up for this test.
+    src, out, bad, chk = (str(tmp_path / n) for n in ("src", "out", "bad", "chk"))
+    status = (
+        '{"id": 7, "id_str": "7", "created_at": "Thu Feb 29 12:00:00 +0000 2024", "text": "chuffed", '
+        '"lang": "en", "user": {"id": 1, "screen_name": "a"}, "coordinates": null}'
+    )
+    schema = "shard int, msg_offset bigint, received_at timestamp, payload string"
+    for rows in ([(0, 1, at(1), "{broken"), (0, 1, at(2), "{broken")], [(0, 1, at(3), "{broken"), (0, 2, at(4), status)]):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
+        DS.ingest_messages_stream(spark, src, out, bad, chk, available_now=True).awaitTermination()
+    assert [r.post_id for r in DS.read_ingested(spark, out).collect()] == [7]
+    assert [(r.shard, r.msg_offset) for r in DS.read_quarantine(spark, bad).collect()] == [(0, 1)]
