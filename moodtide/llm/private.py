@@ -133,7 +133,7 @@ def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     together = together.filter(F.col("both") >= MIN_CONTEXTS)
     entities = near.groupBy("entity").agg(F.countDistinct("context").alias("of_entity"))
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("term"))
-    of_term = words.join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("of_term"))
+    of_term = words.groupBy("term").agg(F.count("*").alias("of_term"))
     total = docs.agg(F.sum(F.length("text")).alias("chars")).first()["chars"] or 1
     rate = F.lit(float(total)) / 6  # words in the corpus, at about six characters each
     reveals = F.log(F.col("both") * rate / (F.col("of_entity") * F.col("of_term")))
