@@ -240,7 +240,11 @@ def learn_model(docs: DataFrame, counts: DataFrame) -> LanguageModel:
     model = LanguageModel.start(keys, n, rare)
     room = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
     part = F.substring("text", F.pmod(F.xxhash64("doc_id"), room).cast("int") + 1, F.lit(SAMPLE_CHARS))
-    rows = docs.select(F.xxhash64("doc_id", F.lit(31)).alias("o"), part.alias("text")).orderBy("o", "text").limit(SAMPLE_TEXTS).collect()
+    # A little more than needed, so that few texts travel to be sorted.
+    share = 1.3 * SAMPLE_TEXTS / max(int(end), 1)
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(31)), F.lit(1 << 40)) < F.lit(int(min(share, 1.0) * (1 << 40)))
+    chosen = docs.filter(drawn).select(F.xxhash64("doc_id", F.lit(37)).alias("o"), part.alias("text"))
+    rows = chosen.orderBy("o", "text").limit(SAMPLE_TEXTS).collect()
     found = [word_keys(words) for words in word_batches(pa.array([r["text"] for r in rows], pa.string()))]
     if found:
         sizes = np.concatenate([np.diff(first) for _, first in found])
