@@ -20,7 +20,7 @@ def _start(counts: DataFrame, out: str, checkpoint: str, available_now: bool, pr
 
 
 def checkpointed_counts(spark: SparkSession, posts_source: str, lexicon: DataFrame, out: str, checkpoint: str,
-                        watermark: str = "10 seconds", max_files_per_trigger: int | None = None,
+                        watermark: str, max_files_per_trigger: int | None = None,
                         available_now: bool = False, processing_time: str = "10 seconds"):
     """Start the arrival-time sliding counts per (feeling, creation hour)."""
     posts = read_posts(spark, posts_source, streaming=True, max_files_per_trigger=max_files_per_trigger)
@@ -30,7 +30,7 @@ def checkpointed_counts(spark: SparkSession, posts_source: str, lexicon: DataFra
 
 
 def event_time_counts(spark: SparkSession, posts_source: str, lexicon: DataFrame, out: str, checkpoint: str,
-                      watermark: str = "10 seconds", max_files_per_trigger: int | None = None,
+                      watermark: str, max_files_per_trigger: int | None = None,
                       available_now: bool = False, processing_time: str = "10 seconds"):
     """Start sliding counts per feeling windowed on creation time.  Posts
     whose creation time is behind the watermark when they arrive are
