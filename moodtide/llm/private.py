@@ -2,11 +2,11 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by their
 form. Deleting them is not always enough: a word that the corpus only ever
-shows next to one of them tells a reader which one was there. How much a term
-reveals of an entity is measured by their pointwise mutual information over
-the whole corpus, as a share of the information that the entity itself holds:
+shows in texts with one of them tells a reader which one was there. How much a
+term reveals of an entity is measured by their pointwise mutual information over
+the different texts of the corpus, as a share of the information that the entity itself holds:
 1 when the term occurs with that entity only, 0 when they are independent.
-Terms above a threshold are replaced too.
+Terms above a threshold are replaced too, at every place in texts with the entity.
 
 Everything here is built from Spark's own functions.
 """
@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 
 from moodtide.llm.corpus import stored, table
 
-# Share of an entity's information above which a nearby term gives it away.
+# Share of an entity's information above which a term gives it away.
 DISCLOSURE = 0.8
-# Different surroundings in which term and entity must have been seen together.
+# Different texts in which term and entity must have been seen together.
 MIN_CONTEXTS = 3
-# Characters on either side of an entity that count as near.
-NEAR_CHARS = 60
+WORD = r"[\p{L}\p{N}]++"
 
 LOCAL, DOMAIN, OCTET = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]", "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 SPAN = "struct<start: int, end: int, value: string>"
@@ -93,69 +92,73 @@ def find_entities(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.struct(*kinds).alias("found"))
 
 
-def nearby_terms(found: DataFrame) -> DataFrame:
-    """``key, entity, context, term, start, end`` for the words near each entity.
+def all_spans() -> Column:
+    """The entities of every kind in a row of ``find_entities``."""
+    return F.concat(*[F.col(f"found.{kind}") for kind in KINDS])
 
-    ``key`` stands for the row's text, ``context`` for the surroundings, so
-    that copies of a passage can be counted once.
-    """
+
+def bare_text() -> Column:
+    """The text with spaces for its entities, so that all other words keep their places."""
     text = F.col("doc.text")
-    spans = F.concat(*[F.col(f"found.{k}") for k in KINDS])
-    near = found.select(F.xxhash64(text).alias("key"), F.explode(spans).alias("e"), text.alias("text"))
-    low = F.greatest(F.col("e.start") - NEAR_CHARS, F.lit(0))
-    near = near.select(
-        "key",
-        F.col("e.value").alias("entity"),
-        F.explode(
-            F.array(
-                F.struct(low.alias("at"), F.substring("text", low + 1, F.col("e.start") - low).alias("side")),
-                F.struct(F.col("e.end").alias("at"), F.substring("text", F.col("e.end") + 1, F.lit(NEAR_CHARS)).alias("side")),
-            )
-        ).alias("s"),
-    )
-    # Words cut off by the window's edge or attached to the entity are left out.
-    words = matches(F.col("s.side"), r"(?<=\s)[\p{L}\p{N}]++(?=[\p{P}]*\s)", lambda m: F.lit(True))
-    return near.select(
-        "key", "entity", F.xxhash64("s.side").alias("context"), "s.at", F.explode(words).alias("w")
-    ).select(
-        "key",
-        "entity",
-        "context",
-        F.lower("w.value").alias("term"),
-        (F.col("at") + F.col("w.start")).alias("start"),
-        (F.col("at") + F.col("w.end")).alias("end"),
-    )
+
+    def step(acc: Column, s: Column) -> Column:
+        begin = F.greatest(acc["at"], s["start"])
+        end = F.greatest(acc["at"], s["end"])
+        between = F.substring(text, acc["at"] + 1, begin - acc["at"])
+        return F.struct(end.alias("at"), F.concat(acc["out"], between, F.repeat(F.lit(" "), end - begin)).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    rest = lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text)))
+    return F.when(F.size(all_spans()) > 0, F.aggregate(F.array_sort(all_spans()), start, step, rest)).otherwise(text)
 
 
-def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """``entity, term`` pairs whose disclosure exceeds the threshold."""
-    together = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("both"))
-    together = together.filter(F.col("both") >= MIN_CONTEXTS)
-    entities = near.groupBy("entity").agg(F.countDistinct("context").alias("of_entity"))
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("term"))
+def text_terms() -> Column:
+    """The different words of a text outside its entities, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(bare_text(), F.lit(WORD), F.lit(0)), F.lower))
+
+
+def revealing_terms(found: DataFrame) -> DataFrame:
+    """For the ``key`` of each text, the ``words`` in it that give one of its entities away.
+
+    Entities that occur in the same texts have the same counts with every
+    term and are treated as one group.
+    """
+    found = found.filter("doc.text is not null").withColumn("key", F.xxhash64("doc.text"))
+    total = F.lit(float(max(found.select("key").distinct().count(), 1)))
+    words = found.select(F.explode(text_terms()).alias("term"))
     of_term = words.groupBy("term").agg(F.count("*").alias("of_term"))
-    total = docs.agg(F.sum(F.length("text")).alias("chars")).first()["chars"] or 1
-    rate = F.lit(float(total)) / 6  # words in the corpus, at about six characters each
-    reveals = F.log(F.col("both") * rate / (F.col("of_entity") * F.col("of_term")))
-    return (
-        together.join(entities, "entity")
-        .join(of_term, "term")
-        .filter(reveals >= DISCLOSURE * F.log(rate / F.col("of_entity")))
-        .select("entity", "term")
-    )
+
+    values = F.array_distinct(F.transform(all_spans(), lambda s: s["value"]))
+    held = found.filter(F.size(all_spans()) > 0).select("key", values.alias("entities"), text_terms().alias("terms"))
+    held = stored(held.dropDuplicates(["key"]), "private-held")
+    entities = held.select("key", F.explode("entities").alias("entity"))
+    groups = entities.groupBy("entity").agg(F.count("*").alias("of_entity"), F.bit_xor("key").alias("group"))
+    groups = entities.join(groups, "entity").select("key", "group", "of_entity").distinct()
+
+    # A term that most often stands in texts without any entity reveals none:
+    # the test below cannot hold even if all its texts with one had the same.
+    terms = held.select("key", F.explode("terms").alias("term"))
+    most = terms.groupBy("term").agg(F.count("*").alias("most")).join(of_term, "term")
+    able = most.filter(F.col("of_term") <= 1.001 * F.pow("most", F.lit(DISCLOSURE)) * F.pow(total, F.lit(1 - DISCLOSURE)))
+    linked = stored(terms.join(able.drop("most"), "term").join(groups, "key"), "private-linked")
+
+    together = linked.groupBy("group", "of_entity", "term", "of_term").agg(F.count("*").alias("both"))
+    expected = F.col("of_entity") * F.col("of_term") / total
+    reveals = F.log(F.col("both") / expected)
+    together = together.filter((reveals >= DISCLOSURE * F.log(total / F.col("of_entity")) - 1e-9) & (F.col("both") >= MIN_CONTEXTS))
+    revealing = linked.join(together.select("group", "of_entity", "term"), ["group", "of_entity", "term"], "left_semi")
+    return stored(revealing.groupBy("key").agg(F.collect_set("term").alias("words")), "private-revealing")
 
 
 def find_private(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` as ``doc`` with its entities as ``found.<kind>`` and
-    the terms that give them away as ``terms``. Null texts have neither."""
+    every place of the terms that give them away as ``terms``. Null texts have neither."""
     found = find_entities(docs)
-    near = stored(nearby_terms(found), "private-near")
-    terms = near.join(revealing_terms(docs, near), ["entity", "term"], "left_semi")
-    spans = terms.select("key", F.struct("start", "end", F.col("term").alias("value")).cast(SPAN).alias("t"))
-    by_text = spans.groupBy("key").agg(F.array_sort(F.collect_set("t")).alias("terms"))
-    keyed = found.withColumn("key", F.xxhash64("doc.text"))
+    keyed = found.withColumn("key", F.xxhash64("doc.text")).join(revealing_terms(found), "key", "left")
+    places = matches(bare_text(), WORD, lambda m: F.array_contains("words", F.lower(m)))
+    places = F.transform(places, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lower(s["value"]).alias("value")))
     none = F.array().cast(f"array<{SPAN}>")
-    return keyed.join(by_text, "key", "left").select("doc", "found", F.coalesce("terms", none).alias("terms"))
+    return keyed.select("doc", "found", F.when(F.col("words").isNotNull(), places).otherwise(none).alias("terms"))
 
 
 def span_list(spans: list[tuple[str, Column]]) -> Column:

@@ -137,6 +137,16 @@ def test_personal_data_is_masked(spark):
     assert masked == [None, "", "write to [EMAIL] now", "host 10.0.0.256 or [IP]", "call [PHONE] today"]
 
 
+def test_terms_that_reveal_an_entity_are_masked_everywhere(spark):
+    # Made-up names and addresses.
+    filler = " ".join(f"common{k}" for k in range(60))
+    texts = [f"{filler} plain{i % 20}" for i in range(400)] + [f"{filler} plain{i % 20} number {i}" for i in range(400)]
+    texts += [f"Quillon {filler} (quillon) a@x.example {filler} QUILLON{end}" for end in ("", " ", ".")]
+    masked = [r.text for r in mask_private(spark.createDataFrame(rows(texts), DOCS)).orderBy("doc_id").collect()]
+    assert masked[:800] == texts[:800]
+    assert masked[800:] == [f"[TERM] {filler} ([TERM]) [EMAIL] {filler} [TERM]{end}" for end in ("", " ", ".")]
+
+
 def test_classifiers_learn_and_take_odd_texts():
     odd = pa.array(ODD, pa.string())
     good, bad = ["A calm text about rivers and hills.", "Plain words again."] * 40, ["BUY!! NOW!! $$$ ***", "WIN | WIN | WIN ###"] * 40
