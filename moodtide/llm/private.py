@@ -120,13 +120,17 @@ def text_terms() -> Column:
 def revealing_terms(found: DataFrame) -> DataFrame:
     """For the ``key`` of each text, the ``words`` in it that give one of its entities away.
 
-    Entities that occur in the same texts have the same counts with every
+    Every count is one of different texts, so copies of a text weigh as much as
+    one. Entities that occur in the same texts have the same counts with every
     term and are treated as one group.
     """
     found = found.filter("doc.text is not null").withColumn("key", F.xxhash64("doc.text"))
-    total = F.lit(float(max(found.select("key").distinct().count(), 1)))
-    words = found.select(F.explode(text_terms()).alias("term"))
-    of_term = words.groupBy("term").agg(F.count("*").alias("of_term"))
+    texts = stored(found.groupBy("key").agg(F.count("*").alias("copies")), "private-texts")
+    total = F.lit(float(max(texts.count(), 1)))
+    copied = stored(texts.filter("copies > 1"), "private-copies")
+    share = 1 / F.coalesce("copies", F.lit(1))
+    words = found.join(copied, "key", "left").select(share.alias("share"), F.explode(text_terms()).alias("term"))
+    of_term = words.groupBy("term").agg(F.round(F.sum("share")).alias("of_term"))
 
     values = F.array_distinct(F.transform(all_spans(), lambda s: s["value"]))
     held = found.filter(F.size(all_spans()) > 0).select("key", values.alias("entities"), text_terms().alias("terms"))

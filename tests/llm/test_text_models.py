@@ -147,6 +147,16 @@ def test_terms_that_reveal_an_entity_are_masked_everywhere(spark):
     assert masked[800:] == [f"[TERM] {filler} ([TERM]) [EMAIL] {filler} [TERM]{end}" for end in ("", " ", ".")]
 
 
+def test_copies_do_not_hide_a_revealing_term(spark):
+    # Made-up names and addresses.
+    texts = [f"common words number {i}" for i in range(400)]
+    texts += [f"common words by Quillon at a@x.example {end}" for end in ("common", "words", "number")] * 200
+    masked = [r.text for r in mask_private(spark.createDataFrame(rows(texts), DOCS)).orderBy("doc_id").collect()]
+    assert masked[:400] == texts[:400]
+    assert all("[TERM] at" in t or "[TERM] [TERM]" in t for t in masked[400:])
+    assert not any("Quillon" in t for t in masked)
+
+
 def test_classifiers_learn_and_take_odd_texts():
     odd = pa.array(ODD, pa.string())
     good, bad = ["A calm text about rivers and hills.", "Plain words again."] * 40, ["BUY!! NOW!! $$$ ***", "WIN | WIN | WIN ###"] * 40
