@@ -23,8 +23,9 @@ from moodtide.llm.corpus import stored, table
 
 # Share of an entity's information above which a term gives it away.
 DISCLOSURE = 0.8
-# Different texts in which term and entity must have been seen together.
-MIN_CONTEXTS = 3
+# Probability of an accident above which a term and an entity are not linked.
+# It spares the words of small corpora, where every word is rare.
+ACCIDENT = 0.01
 WORD = r"[\p{L}\p{N}]++"
 
 LOCAL, DOMAIN, OCTET = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]", "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
@@ -149,7 +150,9 @@ def revealing_terms(found: DataFrame) -> DataFrame:
     together = linked.groupBy("group", "of_entity", "term", "of_term").agg(F.count("*").alias("both"))
     expected = F.col("of_entity") * F.col("of_term") / total
     reveals = F.log(F.col("both") / expected)
-    together = together.filter((reveals >= DISCLOSURE * F.log(total / F.col("of_entity")) - 1e-9) & (F.col("both") >= MIN_CONTEXTS))
+    # Chernoff's bound on the probability of so many common texts by accident.
+    accident = F.exp(F.col("both") - expected - F.col("both") * reveals)
+    together = together.filter((reveals >= DISCLOSURE * F.log(total / F.col("of_entity")) - 1e-9) & (accident <= ACCIDENT))
     revealing = linked.join(together.select("group", "of_entity", "term"), ["group", "of_entity", "term"], "left_semi")
     return stored(revealing.groupBy("key").agg(F.collect_set("term").alias("words")), "private-revealing")
 

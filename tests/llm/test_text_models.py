@@ -157,6 +157,16 @@ def test_copies_do_not_hide_a_revealing_term(spark):
     assert not any("Quillon" in t for t in masked)
 
 
+@pytest.mark.parametrize("n", [1, 2])
+def test_a_name_beside_a_rare_address_is_masked(spark, n):
+    # Made-up names and addresses.
+    texts = [f"write to the office number {i % 50} {i}" for i in range(600)]
+    texts += [f"write to Quillon the office a@x.example number {i}" for i in range(n)]
+    masked = [r.text for r in mask_private(spark.createDataFrame(rows(texts), DOCS)).orderBy("doc_id").collect()]
+    assert masked[:600] == texts[:600]
+    assert masked[600:] == [f"write to [TERM] the office [EMAIL] number {i}" for i in range(n)]
+
+
 def test_classifiers_learn_and_take_odd_texts():
     odd = pa.array(ODD, pa.string())
     good, bad = ["A calm text about rivers and hills.", "Plain words again."] * 40, ["BUY!! NOW!! $$$ ***", "WIN | WIN | WIN ###"] * 40
