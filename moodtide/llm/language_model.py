@@ -7,14 +7,19 @@ then that of the word within the class. The commonest words share classes of
 similar frequency, within which the state decides. All other words belong to a
 class by their last letter, within which the counts of the whole corpus decide.
 
+The network learns from every text. Each task trains a copy of the weights on its
+own texts, and the copies are averaged between rounds.
+
 Counts reach the texts without moving every word: texts are gathered in blocks,
 and only the different words of each block are looked up.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +38,11 @@ COMMON, CLASS_SIZE = 512, 32
 # The last letters that make a class of other words; the remaining ones share one.
 ENDINGS = b"adeghlnorstuy.,"
 STATE = 16
-# Texts to train on: at most so many, with so many characters each.
-SAMPLE_TEXTS, SAMPLE_CHARS = 2500, 2500
+# Rounds of training. With so many words for each round, every round takes its own
+# share of the texts; a smaller corpus is read whole in each.
+ROUNDS, ROUND_WORDS = 4, 1_000_000
+# Texts trained on side by side.
+LANES = 128
 WINDOW = 24
 # Bytes of text whose words are looked up together.
 BLOCK_BYTES = 16_000_000
@@ -171,28 +179,37 @@ class LanguageModel:
             out[rows] += z[np.arange(len(z)), targets[rows] % CLASS_SIZE] - np.log(np.exp(z).sum(axis=1))
         return out
 
-    def train(self, symbols: np.ndarray, first: np.ndarray, epochs: int = 4, texts_at_once: int = 128) -> None:
-        """Backpropagation within each window, with the state carried over."""
-        parameters = [*self.gru.parameters, self.classes, self.class_bias, self.members, self.member_bias]
-        adam = Adam(parameters, 0.01)
-        random = np.random.default_rng(13)
-        sizes = np.diff(first)
-        for epoch in range(epochs):
-            adam.rate = 0.01 / (1 + 2 * epoch)
-            order = np.argsort(sizes + random.random(len(sizes)) * 50)
-            batches = [order[a : a + texts_at_once] for a in range(0, len(order), texts_at_once)]
-            for b in random.permutation(len(batches)):
-                own = np.concatenate([[0], np.cumsum(sizes[batches[b]])])
-                part = np.concatenate([symbols[first[i] : first[i + 1]] for i in batches[b]])
-                h = np.zeros((len(batches[b]), STATE), dtype=np.float32)
-                for at, before, inside in self._windows(part, own):
-                    kept: list = []
-                    states = self.gru.run(before, h[: before.shape[1]], kept)
-                    h = states[-1]
-                    d, gradients = self._output_gradients(states[inside], part[at[inside]])
-                    d_states = np.zeros_like(states)
-                    d_states[inside] = d
-                    adam.update([*self.gru.gradients(before, kept, d_states), *gradients])
+    @property
+    def parameters(self) -> list[np.ndarray]:
+        return [*self.gru.parameters, self.classes, self.class_bias, self.members, self.member_bias]
+
+    def set_weights(self, weights: np.ndarray) -> None:
+        """Replace all parameters by ``weights``, which has them one after another."""
+        at = 0
+        for p in self.parameters:
+            p[...] = weights[at : at + p.size].reshape(p.shape)
+            at += p.size
+
+    def train(self, symbols: np.ndarray, first: np.ndarray, adam: Adam, rate: float, random: np.random.Generator) -> None:
+        """One pass over whole texts: backpropagation within each window, with the
+        state carried over to the text's next one."""
+        starts, sizes, fresh = _lanes(first, random)
+        h = np.zeros((starts.shape[1], STATE), dtype=np.float32)
+        step = np.arange(WINDOW)[:, None]
+        for start, size, new in zip(starts, sizes, fresh):
+            h[new] = 0
+            used = np.flatnonzero(size)
+            inside = step < size[used]
+            places = start[used] + np.minimum(step, size[used] - 1)
+            before = np.where((step == 0) & new[used], 0, symbols[np.maximum(places - 1, 0)])
+            kept: list = []
+            states = self.gru.run(before, h[used], kept)
+            h[used] = states[-1]
+            d, gradients = self._output_gradients(states[inside], symbols[places[inside]])
+            d_states = np.zeros_like(states)
+            d_states[inside] = d
+            adam.rate = rate * size.sum() / (WINDOW * LANES)  # a few words move the weights little
+            adam.update([*self.gru.gradients(before, kept, d_states), *gradients])
 
     def _output_gradients(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         n, groups = len(targets), self._class_of(targets)
@@ -220,6 +237,26 @@ class LanguageModel:
         return sums_between(total, first) / np.log(10)
 
 
+def _lanes(first: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts one after another in lanes of similar length. For each window and
+    lane: its first place, its number of words and whether a text starts there."""
+    windows = -(-np.diff(first) // WINDOW)
+    lane, begin = np.zeros(len(windows), dtype=np.int64), np.zeros(len(windows), dtype=np.int64)
+    ends = [(0, k) for k in range(min(LANES, len(windows)))]
+    for i in random.permutation(len(windows)):
+        begin[i], lane[i] = ends[0]
+        heapq.heapreplace(ends, (int(begin[i] + windows[i]), int(lane[i])))
+    text = np.repeat(np.arange(len(windows)), windows)
+    k = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
+    starts = np.zeros((max(ends)[0], len(ends)), dtype=np.int64)
+    sizes, fresh = np.zeros_like(starts), np.zeros(starts.shape, dtype=bool)
+    at = begin[text] + k, lane[text]
+    starts[at] = first[text] + k * WINDOW
+    sizes[at] = np.minimum(first[text + 1] - starts[at], WINDOW)
+    fresh[at] = k == 0
+    return starts, sizes, fresh
+
+
 def _grouped(groups: np.ndarray, n: int) -> Iterator[tuple[int, np.ndarray]]:
     """The places of each group below ``n`` that occurs."""
     order = np.argsort(groups.astype(np.int16), kind="stable")
@@ -227,8 +264,36 @@ def _grouped(groups: np.ndarray, n: int) -> Iterator[tuple[int, np.ndarray]]:
     return ((k, order[a:b]) for k, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a)
 
 
+def train_texts(model: LanguageModel, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weights after training on all texts of ``batches``, and the number of
+    words and ends that they have learned from."""
+    adam, random = Adam(model.parameters, rate), np.random.default_rng(13)
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    size = total = 0
+
+    def train() -> int:
+        sizes = np.concatenate([np.diff(first) for _, first in held])
+        symbols = np.concatenate([symbols for symbols, _ in held])
+        model.train(symbols, np.concatenate([[0], np.cumsum(sizes)]), adam, rate, random)
+        return len(symbols)
+
+    for batch in batches:
+        for words in word_batches(batch["text"]):
+            keys, first = word_keys(words)
+            held.append((model.symbols(keys), first))
+            size += len(words.data) + 100 * len(words)
+            if size >= BLOCK_BYTES:
+                total += train()
+                held, size = [], 0
+    if size:
+        total += train()
+    if total:
+        weights = np.concatenate([p.ravel() for p in model.parameters])
+        yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([weights], pa.list_(pa.float32()))], names=["words", "weights"])
+
+
 def learn_model(docs: DataFrame, counts: DataFrame) -> LanguageModel:
-    """Fit on texts of ``docs`` and on ``counts`` (``word, n``) of the whole corpus."""
+    """Fit on all texts of ``docs`` and on ``counts`` (``word, n``) of the whole corpus."""
     end = counts.filter(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     common = counts.filter(F.col("word") != END).orderBy(F.desc("n"), "word").limit(COMMON - 1).collect()
     keys = np.array([END, *(r["word"] for r in common)], dtype=np.int64)
@@ -238,17 +303,15 @@ def learn_model(docs: DataFrame, counts: DataFrame) -> LanguageModel:
         rare[r["e"]] = r["n"], r["k"]
     np.subtract.at(rare, keys[n > 0] & 15, np.column_stack([n, np.ones(len(n))])[n > 0])
     model = LanguageModel.start(keys, n, rare)
-    room = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
-    part = F.substring("text", F.pmod(F.xxhash64("doc_id"), room).cast("int") + 1, F.lit(SAMPLE_CHARS))
-    # A little more than needed, so that few texts travel to be sorted.
-    share = 1.3 * SAMPLE_TEXTS / max(int(end), 1)
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(31)), F.lit(1 << 40)) < F.lit(int(min(share, 1.0) * (1 << 40)))
-    chosen = docs.filter(drawn).select(F.xxhash64("doc_id", F.lit(37)).alias("o"), part.alias("text"))
-    rows = chosen.orderBy("o", "text").limit(SAMPLE_TEXTS).collect()
-    found = [word_keys(words) for words in word_batches(pa.array([r["text"] for r in rows], pa.string()))]
-    if found:
-        sizes = np.concatenate([np.diff(first) for _, first in found])
-        model.train(model.symbols(np.concatenate([k for k, _ in found])), np.concatenate([[0], np.cumsum(sizes)]))
+    parts = ROUNDS if n.sum() + rare[:, 0].sum() >= ROUNDS * ROUND_WORDS else 1
+    for k in range(ROUNDS):
+        own = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)) == k % parts).select("text")
+        trained = own.mapInArrow(partial(train_texts, model, 0.01 / (1 + k)), "words bigint, weights array<float>")
+        weights = trained.select("words", F.posexplode("weights").alias("place", "weight"))
+        mean = F.sum(F.col("weight").cast("double") * F.col("words")) / F.sum("words")
+        found = weights.groupBy("place").agg(mean.alias("weight")).orderBy("place").collect()
+        if found:
+            model.set_weights(np.array([r["weight"] for r in found], dtype=np.float32))
     return model
 
 

@@ -92,6 +92,19 @@ def test_language_model_base_scores_and_gain(spark):
     assert nothing.count() == 0
 
 
+def test_language_model_learns_from_whole_texts():
+    texts = pa.array(["a b c d " * 1500, "", None] + ["a b c d"] * 3000, pa.string())
+    keys = np.concatenate([language_model.word_keys(words)[0] for words in word_batches(texts)])
+    common, counts = np.unique(keys, return_counts=True)
+    order = np.argsort(common != language_model.END, kind="stable")
+    model = language_model.LanguageModel.start(common[order], counts[order].astype(float), np.zeros((16, 2)))
+    long = model.symbols(language_model.word_keys(next(word_batches(texts[:1])))[0])
+    before = model.log_probabilities(long, np.array([0, len(long)])).sum()
+    (trained,) = language_model.train_texts(model, 0.01, iter([pa.record_batch([texts], names=["text"])]))
+    assert trained["words"].to_pylist() == [4 * 1500 + 4 * 3000 + len(texts)]
+    assert model.log_probabilities(long, np.array([0, len(long)])).sum() > before
+
+
 def test_cascade_is_exact_and_longest_rule_wins(spark):
     urls = [None, "no scheme", "http://X.org", "http://a.example.org/es/1", "ftp://B.Bad.net/p?q", "http://notbad.net/x#y"]
     urls += [f"http://h{i}.net/{i}" for i in range(400)] + [f"http://h{i}.bad.net/{i}" for i in range(300)]
