@@ -3,8 +3,8 @@
 Two simple rules reject a text by itself: too few words, or too many words in
 repeated three-word windows. Menus, footers and notices pass such rules, but
 they recur on many pages of a host. So each text's lines are hashed, the
-documents of the host that hold each line are counted, and lines in too many
-of them are taken out. A document that has too little left is rejected.
+documents of the host that hold each line are counted, and lines in too large a
+share of them are taken out. A document that has too little left is rejected.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ from moodtide.llm.words import WordBatch, mix, span_hashes, sums_between, word_b
 MIN_WORDS = 50
 # Share of a text's words that may lie in repeated three-word windows.
 MAX_REPEATED_PERCENT = 50
-# Different texts of one host in which a line may stand.
-MAX_TEXTS_PER_LINE = 100
+# Share of its host's different texts in which a line may stand, and the number
+# of texts in which it may stand on any host.
+MAX_TEXTS_PERCENT = 1
+MAX_TEXTS_PER_LINE = 10
 # Share of its words that a document must keep when repeated lines are gone.
 MIN_LEFT_PERCENT = 50
 # Lines above the limit that are sent to every task; more are joined by a shuffle.
@@ -108,9 +110,12 @@ def judge_quality(
     host: str = "source",
     max_texts: int = MAX_TEXTS_PER_LINE,
     min_left_percent: int = MIN_LEFT_PERCENT,
+    max_percent: float = MAX_TEXTS_PERCENT,
 ) -> DataFrame:
     """``doc_id`` with the text's facts, ``n_left`` words outside repeated lines,
-    ``base_failed`` and ``kept`` for every row of ``docs``.
+    ``base_failed`` and ``kept`` for every row of ``docs``. A line is repeated if
+    it stands in more than ``max_texts`` texts of its host and in more than
+    ``max_percent`` of them.
 
     Copies of a text count once when a line's documents are counted, so a
     group of copies alone makes no line a repeated one. Null and empty texts
@@ -121,12 +126,18 @@ def judge_quality(
     facts_table = stored(read.select(F.monotonically_increasing_id().alias("row"), "doc_id", "host", "f.*"), "line-facts")
     lines = facts_table.select("row", F.coalesce("host", F.lit("")).alias("host"), "text_hash", F.explode("lines").alias("l"))
     lines = lines.select("row", "host", "text_hash", "l.*")
+    texts = facts_table.select(F.coalesce("host", F.lit("")).alias("host"), "text_hash").distinct()
+    limit = F.col("host_texts") * max_percent / 100
+    # Only hosts whose share is above the fixed number, each with many texts.
+    large = texts.groupBy("host").agg(F.count("*").alias("host_texts")).filter(limit > max_texts)
     repeated = stored(
         lines.groupBy("host", "line", "text_hash")
         .agg(F.lit(1).alias("one"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("texts"))
         .filter(F.col("texts") > max_texts)
+        .join(F.broadcast(large), "host", "left")
+        .filter(F.col("host_texts").isNull() | (F.col("texts") > limit))
         .select("host", "line"),
         "line-repeats",
     )

@@ -76,6 +76,15 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     assert {r.n_left for r in judged} == {60}
 
 
+def test_repeated_lines_are_judged_by_the_size_of_their_host(spark):
+    menu = "\n".join(" ".join(f"menu{i}x{k}" for k in range(10)) for i in range(8))
+    own = [" ".join(f"w{i}x{k}" for k in range(20)) for i in range(3000)]
+    small = [(i, f"{menu}\n{t}", None, "small", 5, "x") for i, t in enumerate(own[:30])]
+    large = [(i, f"{menu}\n{t}" if i < 60 else t, None, "large", 5, "x") for i, t in enumerate(own, 30)]
+    judged = line_quality.judge_quality(spark.createDataFrame(small + large, DOCS)).orderBy("doc_id").collect()
+    assert [r.kept for r in judged[:60]] == [False] * 30 + [True] * 30
+
+
 def test_language_model_base_scores_and_gain(spark):
     texts = ODD + ["the cat sat on the mat ."] * 30 + ["le chat est sur le lit ,"] * 30
     docs = spark.createDataFrame(rows(texts), DOCS)
