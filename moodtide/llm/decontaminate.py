@@ -22,8 +22,8 @@ from moodtide.llm.corpus import table
 SEPARATORS = re.compile(r"[\W_]+")
 # Edits allowed per character of an item.
 ERROR_RATE = 0.05
-# Items with fewer letters and digits than this say too little to be searched.
-MIN_ITEM_CHARS = 30
+# Items shorter than this must occur unchanged and as whole words.
+MIN_EDITED_CHARS = 30
 # Characters of benchmark text searched for in one pass.
 BLOCK_CHARS = 8_000_000
 
@@ -68,7 +68,8 @@ class ItemSearch:
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float = ERROR_RATE):
         cleaned = [(i, normalise(t)) for i, t in items]
-        self.items = [(i, t, math.floor(len(t) * error_rate)) for i, t in cleaned if len(t) >= MIN_ITEM_CHARS]
+        budget = lambda t: math.floor(len(t) * error_rate) if len(t) >= MIN_EDITED_CHARS else 0
+        self.items = [(i, t, budget(t)) for i, t in cleaned if t]
 
     def __getstate__(self):
         return {"items": self.items}
@@ -93,9 +94,15 @@ class ItemSearch:
         if not text or not self.items:
             return []
         windows: dict[int, list[list[int]]] = {}
+        best: dict[int, int] = {}
         for end, places in self.pieces.iter(text):
             for k, offset in places:
-                _, item, budget = self.items[k]
+                item_id, item, budget = self.items[k]
+                if len(item) < MIN_EDITED_CHARS:
+                    before, after = end - len(item), end + 1
+                    if (before < 0 or text[before] == " ") and (after == len(text) or text[after] == " "):
+                        best[item_id] = 0
+                    continue
                 start = max(0, end + 1 - offset - budget)
                 stop = end + 1 - offset + len(item) + budget
                 own = windows.setdefault(k, [])
@@ -104,7 +111,6 @@ class ItemSearch:
                     a, b = own.pop()
                     start, stop = min(a, start), max(b, stop)
                 own.append([start, stop])
-        best: dict[int, int] = {}
         for k, own in windows.items():
             item_id, item, budget = self.items[k]
             distance = min(0 if item in text[a:b] else best_distance(item, text[a:b]) for a, b in own)

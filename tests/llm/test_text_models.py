@@ -152,6 +152,13 @@ def test_edited_benchmark_items_are_found():
     assert search.search(None) == search.search("") == search.search("the quick brown cat and nothing else") == []
 
 
+def test_short_benchmark_items_are_found_as_whole_words():
+    search = decontaminate.ItemSearch([(1, "Who is Ann?"), (2, "谁写了这本书？"), (3, "?")])
+    assert search.search("So: who is Ann") == [{"item_id": 1, "distance": 0}]
+    assert search.search("问题。谁写了这本书？答案") == [{"item_id": 2, "distance": 0}]
+    assert search.search("who is Anna, who was Ann") == []
+
+
 def test_personal_data_is_masked(spark):
     # Made-up addresses and numbers.
     texts = [None, "", "write to a.b@c.example.org now", "host 10.0.0.256 or 10.0.0.1", "call +1 (555) 010-9999 today"]
