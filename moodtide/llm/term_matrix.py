@@ -2,11 +2,11 @@
 
 A shard holds the rows of some documents in compressed form: the columns and
 counts of all its non-zero cells, one row after the other, and where each row
-starts. Columns are ids from one dictionary of the whole corpus.
+starts. Columns are labelled with ids from one dictionary of the whole corpus.
 
-The dictionary may be too large for any one task. So each shard is first encoded
-with a dictionary of its own, only the shards' dictionaries are joined with the
-whole one, and every shard then gets its columns renumbered.
+The dictionary may be too large for any one task. So each shard is encoded with
+its own words first. Then all shards' words are numbered together, and each shard
+gets the ids of its words back as the labels of its columns. Cells never move.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from pyspark.sql.types import StructType
 from moodtide.llm.corpus import stored
 
 # Words in a shard, unless a single text has more.
-SHARD_WORDS = 400_000
+SHARD_WORDS = 2_000_000
+# Words of shards that are sorted together to be numbered, on average.
+NUMBERED_TOGETHER = 250_000
 
 
 def encode_shards(docs: DataFrame) -> DataFrame:
@@ -67,49 +69,34 @@ def encode_shards(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(encode, schema)
 
 
-def number_words(words: DataFrame) -> DataFrame:
-    """``word, word_id`` from ``word, at``, where ``at`` has the number of the task
-    that wrote the word in its upper bits and counts from 0 in the lower 33."""
-    task, place = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
-    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = (
-        words.groupBy(task.alias("task"))
-        .agg(F.count("*").alias("n"))
-        .select("task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    )
-    return words.withColumn("task", task).join(firsts, "task").select("word", (F.col("first") + place).alias("word_id"))
-
-
 def document_term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The matrix, written to the shared folder, and its dictionary.
-
-    The matrix has one row per shard: ``docs`` holds the columns of ``docs`` other
-    than ``text`` as structs, ``starts`` one number more than there are documents,
-    ``columns`` and ``counts`` the cells. The dictionary has ``word`` and ``word_id``
-    from 0 without gaps. Words are case-sensitive runs of characters other than
-    ASCII white space. Null and empty texts have rows without cells; repeated
-    rows are rows of their own; an empty table has no shards.
+    """The matrix's shards and their labels, both written to the shared folder.
+
+    In a shard, ``docs`` holds the columns of ``docs`` other than ``text`` as structs,
+    ``starts`` one number more than there are documents, ``columns`` and ``counts``
+    the cells, and ``words`` the word of each column. ``labels`` has ``shard`` and
+    ``word_ids``, the ids of those words in the whole corpus, which are close to
+    gapless. Words are case-sensitive runs of characters other than ASCII white
+    space. Null and empty texts have rows without cells; repeated rows are rows of
+    their own; an empty table has no shards.
     """
-    local = stored(encode_shards(docs).withColumn("shard", F.monotonically_increasing_id()), "term-shards")
-    words = local.select(F.explode("words").alias("word")).distinct()
-    dictionary = number_words(stored(words.withColumn("at", F.monotonically_increasing_id()), "terms"))
-
-    ids = (
-        local.select("shard", F.posexplode("words").alias("place", "word"))
-        .join(dictionary, "word")
-        .groupBy("shard")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "word_id")))["word_id"].alias("ids"))
+    shards = stored(encode_shards(docs).withColumn("shard", F.monotonically_increasing_id()), "term-shards")
+    entries = shards.select("shard", F.posexplode("words").alias("place", "word"))
+    size = shards.agg(F.sum(F.size("words"))).first()[0] or 0
+    parts = size // NUMBERED_TOGETHER + 1
+    rank = F.dense_rank().over(Window.partitionBy("part").orderBy("word"))
+    # The parts take turns: each has every so many ids.
+    numbered = entries.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(parts))).select(
+        "shard", F.struct("place", ((rank - 1) * parts + F.col("part")).alias("word_id")).alias("column")
     )
+    labels = numbered.groupBy("shard").agg(F.array_sort(F.collect_list("column"))["word_id"].alias("word_ids"))
+    return shards, stored(labels, "term-labels")
 
-    @F.arrow_udf("array<bigint>")
-    def renumber(columns: pa.Array, ids: pa.Array) -> pa.Array:
-        new = [i.values.to_numpy()[c.values.to_numpy()] if len(c) else np.zeros(0, np.int64) for c, i in zip(columns, ids)]
-        return pa.array(new, pa.list_(pa.int64()))
 
-    matrix = local.join(ids, "shard", "left").select(
-        "shard", "docs", "starts", renumber("columns", "ids").alias("columns"), "counts"
-    )
-    return stored(matrix, "term-matrix"), dictionary
+def dictionary(shards: DataFrame, labels: DataFrame) -> DataFrame:
+    """``word, word_id`` of every word of a matrix."""
+    pairs = shards.join(labels, "shard").select(F.explode(F.arrays_zip("words", "word_ids")).alias("w"))
+    return pairs.select(F.col("w.words").alias("word"), "w.word_ids").distinct().withColumnRenamed("word_ids", "word_id")
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
