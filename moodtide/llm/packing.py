@@ -15,6 +15,7 @@ best-fit: into the smallest gap that is large enough.
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cached_property
@@ -40,11 +41,15 @@ CACHED_PIECES = 300_000
 class BlankSplitEncoder:
     """Token ids of texts, for a vocabulary whose tokens never reach across blanks.
 
-    Each different piece between blanks goes through the tokenizers library once.
+    Each different piece between blanks is encoded once by the tokenizers library.
     Only space, tab and line feed count as blanks here; the library drops or
-    splits at all others itself.
+    splits at all others itself. A piece of printable ASCII signs needs no more
+    than lower case and a split into words, which then go to the library's
+    merging model. Any other piece goes through all of the library's steps.
     """
 
+    WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+
     def __init__(self, spec: str):
         """``spec``: the vocabulary file's JSON text."""
         self.spec = spec
@@ -60,20 +65,42 @@ class BlankSplitEncoder:
         return tokenizer
 
     @cached_property
-    def _known(self) -> dict[str, bytes]:
+    def _pieces(self) -> dict[str, bytes]:
         return {}
 
+    @cached_property
+    def _words(self) -> dict[str, bytes]:
+        return {}
+
+    def _word(self, word: str) -> bytes:
+        ids = self._words.get(word)
+        if ids is None:
+            ids = np.array([t.id for t in self._tokenizer.model.tokenize(word)], dtype="<u4").tobytes()
+            self._words[word] = ids
+        return ids
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode the pieces that are not yet known."""
+        for known in (self._pieces, self._words):
+            if len(known) > CACHED_PIECES:
+                known.clear()
+        others = []
+        for piece in pieces:
+            if piece in self._pieces:
+                continue
+            # Special tokens are made of ASCII signs, but are not split.
+            if piece.isascii() and piece.isprintable() and "<|" not in piece:
+                self._pieces[piece] = b"".join(map(self._word, self.WORDS.findall(piece.lower())))
+            else:
+                others.append(piece)
+        for piece, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self._pieces[piece] = np.array(found.ids, dtype="<u4").tobytes()
+
     def encode(self, text: str | None) -> np.ndarray:
         """Unsigned 32-bit ids. Null counts as empty."""
         pieces = (text or "").replace("\n", " ").replace("\t", " ").split(" ")
-        known = self._known
-        new = [p for p in set(pieces) if p not in known]
-        if len(known) + len(new) > CACHED_PIECES:
-            known.clear()
-            new = list(set(pieces))
-        for piece in new:
-            known[piece] = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<u4")
+        self._learn(set(pieces))
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), dtype="<u4")
 
 
 def cut_tokens(docs: DataFrame, encoder: BlankSplitEncoder, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:

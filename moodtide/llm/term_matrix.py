@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from moodtide.llm.corpus import stored
 
 # Words in a shard, unless a single text has more.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 4_000_000
 # Words of shards that are sorted together to be numbered, on average.
 NUMBERED_TOGETHER = 250_000
 
