@@ -81,11 +81,11 @@ def zero_fill(counts: DataFrame, key: tuple[str, ...], until_s: F.Column | None
 
 
 def sliding_zero_filled(tumbling: DataFrame, key: tuple[str, ...], tick_seconds: int = TICK_SECONDS,
-                        window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+                        window_seconds: int = WINDOW_SECONDS, idle_ticks: int = 1) -> DataFrame:
     """Sliding counts with zero filling, in one aggregation.
 
     Equivalent to ``zero_fill(sliding_from_tumbling(...))`` with the end
-    one tick after the last window: a key's first window is its first
+    ``idle_ticks`` after the last window: a key's first window is its first
     batch's, and the last window ends ``window - tick`` after the last
     batch.  The shifted batch rows and the per-key grid of zeros are
     unioned and summed once, so windowing and filling share one shuffle.
@@ -103,7 +103,7 @@ def sliding_zero_filled(tumbling: DataFrame, key: tuple[str, ...], tick_seconds:
     spans = tumbling.where(F.col("weight") > 0).groupBy(*key).agg(
         F.min("tick_s").alias("first_s"), F.max("tick_s").alias("last_s")
     )
-    until_s = (F.max("last_s").over(Window.partitionBy()) + n * tick_seconds).alias("until_s")
+    until_s = (F.max("last_s").over(Window.partitionBy()) + (n - 1 + idle_ticks) * tick_seconds).alias("until_s")
     grid = spans.select(*key, "first_s", until_s).select(
         F.explode(F.sequence("first_s", "until_s", step)).alias("tick_s"),
         *key,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodtide.operators import audience as A
 from moodtide.functions.text import lookup_term
 from moodtide.operators.matching import lexicon_for_join, match_feelings, match_tokens
+from moodtide.operators import transitions
 from moodtide.plans import inputs
 
 
@@ -107,3 +108,8 @@ def feeling_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_feeling_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feeling, how many of its mentions were written as hashtags."""
     return A.hashtag_share(match_tokens(inputs.posts(spark, data_dir), inputs.lexicon(spark, data_dir)))
+
+
+def feeling_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How moods move: which feeling an author's next post expresses."""
+    return transitions.feeling_transitions(inputs.posts(spark, data_dir), inputs.lexicon(spark, data_dir))

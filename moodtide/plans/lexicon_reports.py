@@ -9,6 +9,7 @@ from moodtide.functions.calendar import utc_date
 from moodtide.operators import lexicon_audit as L
 from moodtide.operators.audience import top_terms_per_feeling as _top_terms
 from moodtide.operators.matching import match_terms, tokenize
+from moodtide.operators import vocabulary
 from moodtide.plans import inputs
 
 
@@ -60,3 +61,8 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = tokenize(rows, keep=("row_id", "day"))
     matched = match_terms(terms, inputs.lexicon(spark, data_dir)).select("day", "row_id")
     return L.coverage_by_day(rows.select("day", "row_id"), matched)
+
+
+def unlisted_term_feelings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the lexicon lacks, and how strongly each draws each feeling."""
+    return vocabulary.unlisted_term_feelings(inputs.posts(spark, data_dir), inputs.lexicon(spark, data_dir))

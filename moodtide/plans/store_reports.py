@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodtide.config import run_folder
 from moodtide.operators import store as S
+from moodtide.operators.counts import sliding_zero_filled, tumbling_counts
 from moodtide.operators.versioned import VersionedTable
 from moodtide.plans import inputs
+from moodtide.streaming.tables import make_folder
 
 
 def upsert_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +60,22 @@ def weight_log_compaction(spark: SparkSession, data_dir: str, store: str | None
     table.commit(inputs.weight_log(spark, data_dir))
     table.commit(S.compact_log(table.read()))
     return table.read()
+
+
+def backfill_weight_log(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Repair the weight log after an outage: recount every 10 s tick without a
+    write from the posts, and append those weights.
+
+    The log consists of the given table and of the repairs under ``store`` (a
+    new folder unless given), one folder per run. Returns what this run added;
+    another run over the same ``store`` finds nothing to add.
+    """
+    repairs = store or run_folder(spark, "weight_repairs")
+    make_folder(spark, repairs)
+    log = inputs.weight_log(spark, data_dir)
+    repaired = spark.read.schema(log.schema).option("recursiveFileLookup", True).parquet(repairs)
+    counts = tumbling_counts(inputs.mentions(spark, data_dir), ("feel",))
+    weights = sliding_zero_filled(counts, ("feel",), idle_ticks=0)
+    added = f"{repairs}/{uuid.uuid4().hex}"
+    S.missing_writes(weights, log.unionByName(repaired)).write.parquet(added)
+    return spark.read.schema(log.schema).parquet(added).select(F.col("written_at").alias("tick"), "feel", "weight")

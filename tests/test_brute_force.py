@@ -384,3 +384,23 @@ def test_hourly_tables_without_a_mention_are_empty(spark, tmp_path):
     merge_load(none, str(tmp_path / "merged"), "first")
     assert read_hourly_table(spark, str(tmp_path / "hourly")).count() == 0
     assert read_merged(spark, str(tmp_path / "merged")).count() == 0
+
+
+def test_unlisted_term_feelings(spark, sf001):
+    lexicon = lexicon_map(spark, sf001)
+    posts = {r.post_id: set() for r in post_rows(spark, sf001)}
+    for r in posts_reports.tokenize(spark, sf001).collect():
+        posts[r.post_id].add(r.term)
+    pairs, of_term, of_feel = Counter(), Counter(), Counter()
+    for terms in posts.values():
+        feels, unlisted = {lexicon[t] for t in terms if t in lexicon}, {t for t in terms if t not in lexicon}
+        of_term.update(unlisted)
+        of_feel.update(feels)
+        pairs.update((t, f) for t in unlisted for f in feels)
+    want = {
+        (t, f): (t, f, n, of_term[t], of_feel[f], pytest.approx(n / of_term[t] / (of_feel[f] / len(posts))))
+        for (t, f), n in pairs.items()
+    }
+    got = lexicon_reports.unlisted_term_feelings(spark, sf001).collect()
+    assert len(got) == len(want)
+    assert all(tuple(r) == want[r.term, r.feel] for r in got)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodtide.operators.store import snapshot_ticks
-from moodtide.plans import cloud, inputs
+from moodtide.plans import cloud, inputs, store_reports
 from moodtide.sources.messages import MESSAGES_SCHEMA
 from moodtide.sources.posts import POSTS_SCHEMA
 from moodtide.streaming import live
@@ -89,3 +89,11 @@ def test_messages_become_snapshots_across_stops(spark, tmp_path, report_every_ti
     assert got[20] == got[60] == [{"text": "bored", "size": 0}, {"text": "sad", "size": 0}]
     assert got[70] == got[360] == [{"text": "bored", "size": 100}, {"text": "sad", "size": 0}]
     assert got[370] == []
+
+
+def test_second_backfill_adds_nothing(spark, tmp_path, sf001):
+    repairs = str(tmp_path / "repairs")
+    added = store_reports.backfill_weight_log(spark, sf001, repairs)
+    assert added.count() > 0
+    assert store_reports.backfill_weight_log(spark, sf001, repairs).count() == 0
+    assert added.count() > 0
