@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from moodtide.functions.calendar import calendar_parts
@@ -9,6 +10,7 @@ from moodtide.functions.text import fold_case, lookup_term, strip_hashtag
 from moodtide.operators import report as R
 from moodtide.operators.matching import drop_empty_terms
 from moodtide.operators.store import scan_weights
+from moodtide.sources.posts import POSTS_SCHEMA, read_posts
 
 T0 = datetime(2024, 2, 29, 20, 0, 0, tzinfo=timezone.utc)
 LOG_SCHEMA = "feel string, weight int, year int, month int, day int, hour int, written_at timestamp, batch_id long"
@@ -74,3 +76,11 @@ def test_scan_weights_reads_newest_visible_batch_widened(spark):
     assert {r.feel: r.weight for r in got.collect()} == {"joy": 5}
     earlier = scan_weights(log, as_of=F.lit(T0 + timedelta(seconds=5)))
     assert {r.feel: r.weight for r in earlier.collect()} == {"joy": 3}
+
+
+def test_retyped_post_id_fails_with_its_name(spark, tmp_path):
+    path = str(tmp_path / "posts.parquet")
+    posts = spark.createDataFrame([], POSTS_SCHEMA)
+    posts.withColumn("post_id", F.col("post_id").cast("int")).write.parquet(path)
+    with pytest.raises(ValueError, match="'post_id' has type int"):
+        read_posts(spark, path)
