@@ -37,16 +37,18 @@ def merge_load(counts: DataFrame, path: str, load_id: str) -> None:
 
     Each load is stored under its own ``load_id`` partition and the table
     is read as the sum over loads, so adding to an existing key and
-    inserting a new one are the same operation.  Writing a load replaces
-    only that load's partitions: running the same load again leaves the
-    table as it was.
+    inserting a new one are the same operation.  Writing a load replaces all
+    that it stored before, so a corrected load may also have fewer days, and
+    running the same load again leaves the table as it was.
     """
-    staged = counts.select(*HOURLY_COLUMNS).withColumn("load_id", F.lit(load_id))
-    (staged.repartition(*DAY_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_id", *DAY_PARTITIONS).parquet(path))
+    rows = counts.select(*HOURLY_COLUMNS)
+    # A row without a feeling makes sure that a load without rows replaces the earlier one too.
+    marker = counts.sparkSession.range(1).select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in HOURLY_COLUMNS])
+    (rows.repartition(*DAY_PARTITIONS).union(marker).withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path))
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """The merged table: weights summed over all loads per (feel, hour key)."""
-    rows = spark.read.schema(f"{STORED_SCHEMA}, load_id string").parquet(path)
+    rows = spark.read.schema(f"{STORED_SCHEMA}, load_id string").parquet(path).where(F.col("feel").isNotNull())
     return rows.groupBy("feel", "year", "month", "day", "hour").agg(F.sum("weight").cast("long").alias("weight"))

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.operators import audience as A
+from moodtide.config import run_folder
+from moodtide.functions.calendar import hour_start
 from moodtide.functions.text import lookup_term
 from moodtide.operators.matching import lexicon_for_join, match_feelings, match_tokens
-from moodtide.operators import transitions
+from moodtide.operators import transitions, views
 from moodtide.plans import inputs
 
 
@@ -113,3 +115,13 @@ def hashtag_feeling_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def feeling_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How moods move: which feeling an author's next post expresses."""
     return transitions.feeling_transitions(inputs.posts(spark, data_dir), inputs.lexicon(spark, data_dir))
+
+
+def aggregated_views(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Mentions and reach by hour, language and client in every combination,
+    written to a stored table and read back from it."""
+    path = out or run_folder(spark, "aggregated_views")
+    hour = hour_start(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
+    mentions = inputs.mentions(spark, data_dir, keep=("author_id", "lang", "client_app")).withColumn("hour_start", hour)
+    views.write_views(views.aggregated_views(mentions), path)
+    return views.read_views(spark, path)

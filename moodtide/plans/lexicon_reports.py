@@ -9,7 +9,7 @@ from moodtide.functions.calendar import utc_date
 from moodtide.operators import lexicon_audit as L
 from moodtide.operators.audience import top_terms_per_feeling as _top_terms
 from moodtide.operators.matching import match_terms, tokenize
-from moodtide.operators import vocabulary
+from moodtide.operators import prediction, vocabulary
 from moodtide.plans import inputs
 
 
@@ -66,3 +66,8 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlisted_term_feelings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the lexicon lacks, and how strongly each draws each feeling."""
     return vocabulary.unlisted_term_feelings(inputs.posts(spark, data_dir), inputs.lexicon(spark, data_dir))
+
+
+def predict_feelings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A feeling for every post with words that the lexicon lacks, learned from the posts it labels."""
+    return prediction.predict_feelings(inputs.posts(spark, data_dir), inputs.lexicon(spark, data_dir))

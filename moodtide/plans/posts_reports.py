@@ -46,6 +46,11 @@ def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.arrival_lag_quantiles(inputs.posts(spark, data_dir))
 
 
+def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions of each feeling that live counts would lose at different watermark delays."""
+    return arrivals.watermark_losses(inputs.posts(spark, data_dir), inputs.mentions(spark, data_dir, keep=("created_at",)))
+
+
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms that make up about 0.15% of all terms or more, matched or not,
     with estimated counts: none above 0.2% is missing, none below 0.1% is there."""

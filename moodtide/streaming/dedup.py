@@ -1,16 +1,20 @@
 """First arrivals only: deduplicating posts on a stream and ingesting raw
 messages into a posts table.
 
-Each micro-batch keeps, per post id, its earliest copy in the batch, then
-drops ids already written by earlier batches.  Copies of a post need not
-share their creation time, so ids are compared with all earlier ones; of the
-earlier batches only the id column is read.
+The post stream keeps the ids it has seen in its checkpointed state, and nothing
+else of a post. The message stream writes two tables from one parse. It keeps,
+per post id, the earliest copy in the micro-batch, then drops ids already
+written by earlier batches, of which only the id column is read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from moodtide.config import MICROS
 from moodtide.sources.messages import earliest_statuses, parse_messages, read_messages
@@ -61,12 +65,35 @@ class FirstArrivalWriter:
                 df.unpersist()
 
 
-def earliest_posts(batch: DataFrame) -> tuple[DataFrame, None, tuple[DataFrame, ...]]:
-    """Per post id, the copy with the earliest arrival time."""
-    timed = batch.withColumn("arrival_time", F.coalesce("arrived_at", "created_at"))
-    row = F.struct("author_id", "created_at", "arrival_time", "text")
-    first = timed.groupBy("post_id").agg(F.min_by(row, "arrival_time").alias("r"))
-    return first.select("post_id", "r.author_id", "r.created_at", "r.arrival_time", "r.text"), None, ()
+def _first_arrival(key: tuple, parts: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest row of a post id that was not seen before, else nothing."""
+    if seen.exists:
+        return
+    first = None
+    for rows in parts:
+        here = rows.iloc[[rows["arrival_us"].argmin()]]
+        if first is None or here["arrival_us"].iloc[0] < first["arrival_us"].iloc[0]:
+            first = here
+    seen.update((True,))
+    yield first
+
+
+def first_arrivals(posts: DataFrame) -> DataFrame:
+    """A post stream reduced to each id's first arrival.
+
+    Of several copies in one micro-batch, the one with the earliest arrival time
+    counts. The state has one entry per id ever seen and never expires,
+    since a copy may come at any time; a session with many ids should use
+    Spark's RocksDB state store, which does not hold them in memory.
+    """
+    arrival = F.coalesce("arrived_at", "created_at")
+    never = F.lit(2**63 - 1)
+    timed = posts.select("post_id", "author_id", "created_at", arrival.alias("arrival_time"), "text",
+                         F.coalesce(F.unix_micros(arrival), never).alias("arrival_us"))
+    found = timed.groupBy("post_id").applyInPandasWithState(
+        _first_arrival, timed.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
+    return found.drop("arrival_us")
 
 
 def valid_message_posts(batch: DataFrame) -> tuple[DataFrame, DataFrame, tuple[DataFrame, ...]]:
@@ -89,7 +116,11 @@ def dedup_posts_stream(spark: SparkSession, posts_source: str, out: str, checkpo
                        processing_time: str = "10 seconds"):
     """Start deduplicating a post stream into ``out`` (first arrival per id)."""
     posts = read_posts(spark, posts_source, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    return _start(posts, FirstArrivalWriter(out, earliest_posts), checkpoint, available_now, processing_time)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out, batch_id)
+
+    return _start(first_arrivals(posts), write, checkpoint, available_now, processing_time)
 
 
 def ingest_messages_stream(spark: SparkSession, messages_source: str, out: str, quarantine: str, checkpoint: str,

@@ -404,3 +404,59 @@ def test_unlisted_term_feelings(spark, sf001):
     got = lexicon_reports.unlisted_term_feelings(spark, sf001).collect()
     assert len(got) == len(want)
     assert all(tuple(r) == want[r.term, r.feel] for r in got)
+
+
+def test_a_corrected_load_replaces_all_of_the_earlier_one(spark, tmp_path):
+    from moodtide.operators.hourly_store import merge_load, read_merged
+
+    schema, path = "feel string, year int, month int, day int, hour int, weight bigint", str(tmp_path / "merged")
+    counts = lambda *days: spark.createDataFrame([("sad", 2024, 2, day, 5, 3) for day in days], schema)
+    merge_load(counts(27, 28), path, "first")
+    merge_load(counts(28), path, "second")
+    merge_load(counts(28), path, "first")
+    assert [tuple(r) for r in read_merged(spark, path).collect()] == [("sad", 2024, 2, 28, 5, 6)]
+    merge_load(counts(), path, "first")
+    assert [tuple(r) for r in read_merged(spark, path).collect()] == [("sad", 2024, 2, 28, 5, 3)]
+
+
+@pytest.mark.parametrize("common_share", [1e-4, 0.01, 2.0])
+def test_predict_feelings_leaves_each_post_out_of_its_own_model(spark, sf001, monkeypatch, common_share):
+    from moodtide.operators import prediction
+
+    monkeypatch.setattr(prediction, "COMMON_SHARE", common_share)
+    lexicon, texts = lexicon_map(spark, sf001), defaultdict(set)
+    for r in post_rows(spark, sf001):
+        texts[r.post_id].add(r.text or "")
+    known, terms = {}, {}
+    for post, found in texts.items():
+        every = [t for text in found for t in map(py_term, text.split(" ")) if t]
+        feels = Counter(lexicon[t] for t in every if t in lexicon)
+        known[post] = min(feels, key=lambda f: (-feels[f], f)) if feels else None
+        terms[post] = {t for t in every if t not in lexicon}
+    posts = [p for p in terms if terms[p]]
+    of_feel = Counter(known[p] for p in posts if known[p])
+    pairs = Counter((t, known[p]) for p in posts for t in terms[p])
+
+    def best(post):
+        own, n = known[post], sum(of_feel.values()) - (known[post] is not None)
+        scores = {}
+        for f in of_feel:
+            prior = (of_feel[f] - (f == own) + 0.5) / (n + 0.5)
+            support = [math.log1p((pairs[t, f] - (f == own)) / (prediction.PRIOR_POSTS * prior)) for t in terms[post] if pairs[t, f]]
+            scores[f] = round(math.log(prior) + math.fsum(support), 9)
+        return min(scores, key=lambda f: (-scores[f], f))
+
+    got = {r.post_id: (r.feel, r.known) for r in lexicon_reports.predict_feelings(spark, sf001).collect()}
+    assert got == {p: (best(p), known[p]) for p in posts}
+    labelled = [p for p in posts if known[p]]
+    assert sum(got[p][0] == known[p] for p in labelled) > max(of_feel.values())
+
+
+def test_predict_feelings_without_a_mention_has_no_rows(spark):
+    from moodtide.operators.prediction import predict_feelings
+
+    posts = spark.createDataFrame([(1, "nothing listed here"), (2, None), (3, "")], "post_id bigint, text string")
+    assert predict_feelings(posts, spark.createDataFrame([("sunny", "joyful")], "term string, feel string")).count() == 0
+    posts = posts.union(spark.createDataFrame([(4, "#Sunny day"), (4, "#Sunny day"), (5, "sunny")], posts.schema))
+    got = predict_feelings(posts, spark.createDataFrame([("sunny", "joyful")], "term string, feel string")).collect()
+    assert sorted((r.post_id, r.feel, r.known) for r in got) == [(1, "joyful", None), (4, "joyful", "joyful")]
