@@ -9,12 +9,8 @@ written by earlier batches, of which only the id column is read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from moodtide.config import MICROS
 from moodtide.sources.messages import earliest_statuses, parse_messages, read_messages
@@ -65,35 +61,26 @@ class FirstArrivalWriter:
                 df.unpersist()
 
 
-def _first_arrival(key: tuple, parts: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest row of a post id that was not seen before, else nothing."""
-    if seen.exists:
-        return
-    first = None
-    for rows in parts:
-        here = rows.iloc[[rows["arrival_us"].argmin()]]
-        if first is None or here["arrival_us"].iloc[0] < first["arrival_us"].iloc[0]:
-            first = here
-    seen.update((True,))
-    yield first
+def with_new_ids(posts: DataFrame) -> DataFrame:
+    """A post stream with one more row, ``is_new``, for each id never seen before.
 
+    Spark keeps the seen ids in the stream's checkpointed state. They never
+    expire, since a copy may come at any time; a session with many ids should
+    use the RocksDB state store, which does not hold them in memory.
+    """
+    new = posts.select("post_id").dropDuplicates().withColumn("is_new", F.lit(True))
+    timed = posts.withColumn("arrival_time", F.coalesce("arrived_at", "created_at"))
+    return timed.select("post_id", "author_id", "created_at", "arrival_time", "text").unionByName(new, allowMissingColumns=True)
 
-def first_arrivals(posts: DataFrame) -> DataFrame:
-    """A post stream reduced to each id's first arrival.
 
-    Of several copies in one micro-batch, the one with the earliest arrival time
-    counts. The state has one entry per id ever seen and never expires,
-    since a copy may come at any time; a session with many ids should use
-    Spark's RocksDB state store, which does not hold them in memory.
-    """
-    arrival = F.coalesce("arrived_at", "created_at")
-    never = F.lit(2**63 - 1)
-    timed = posts.select("post_id", "author_id", "created_at", arrival.alias("arrival_time"), "text",
-                         F.coalesce(F.unix_micros(arrival), never).alias("arrival_us"))
-    found = timed.groupBy("post_id").applyInPandasWithState(
-        _first_arrival, timed.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+def first_arrivals(batch: DataFrame) -> DataFrame:
+    """Of a micro-batch of ``with_new_ids``, the earliest copy of each new post."""
+    row = F.struct("author_id", "created_at", "arrival_time", "text")
+    copy = F.struct(F.col("arrival_time").isNull(), "arrival_time")
+    first = batch.groupBy("post_id").agg(
+        F.min_by(row, F.when(F.col("is_new").isNull(), copy)).alias("r"), F.max("is_new").alias("is_new")
     )
-    return found.drop("arrival_us")
+    return first.where("is_new").select("post_id", "r.*")
 
 
 def valid_message_posts(batch: DataFrame) -> tuple[DataFrame, DataFrame, tuple[DataFrame, ...]]:
@@ -118,9 +105,9 @@ def dedup_posts_stream(spark: SparkSession, posts_source: str, out: str, checkpo
     posts = read_posts(spark, posts_source, streaming=True, max_files_per_trigger=max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        write_batch(first_arrivals(batch), out, batch_id)
 
-    return _start(first_arrivals(posts), write, checkpoint, available_now, processing_time)
+    return _start(with_new_ids(posts), write, checkpoint, available_now, processing_time)
 
 
 def ingest_messages_stream(spark: SparkSession, messages_source: str, out: str, quarantine: str, checkpoint: str,
