@@ -29,6 +29,8 @@ ACCIDENT = 0.01
 WORD = r"[\p{L}\p{N}]++"
 
 LOCAL, DOMAIN, OCTET = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]", "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
+# Spans that are worked on together, see ``blocks``.
+BLOCK = 256
 SPAN = "struct<start: int, end: int, value: string>"
 
 # Each kind's pattern, a quick test that any text with a match passes, and what
@@ -58,28 +60,84 @@ KINDS: dict[str, tuple[str, Callable[[Column], Column], Callable[[Column], Colum
 }
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` worked out once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def blocks(array: Column) -> Column:
+    """``array`` cut into arrays of ``BLOCK`` elements.
+
+    A fold that adds to an array or text copies it at each step. Folding within
+    blocks, and then over blocks, keeps texts with very many spans quick.
+    """
+    starts = lambda a: F.sequence(F.lit(1), F.greatest(F.size(a), F.lit(1)), F.lit(BLOCK))
+    return let(array, lambda a: F.transform(starts(a), lambda i: F.slice(a, i, F.lit(BLOCK))))
+
+
+def running(array: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number of ``array``, all before it combined, starting from 0."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("before"))
+    step = lambda acc, x: F.struct(combine(acc["at"], x).alias("at"), F.concat(acc["before"], F.array(acc["at"])).alias("before"))
+    return F.aggregate(array, start, step, lambda acc: acc["before"])
+
+
 def matches(text: Column, pattern: str, valid: Callable[[Column], Column]) -> Column:
     """All valid matches of ``pattern`` with their places in code points.
 
     The text is split at the matches too; the lengths of the pieces before a
     match and of the earlier matches give its start.
     """
+    add = lambda a, b: a + b
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    both = F.zip_with(found, gaps, lambda m, gap: F.struct(m.alias("m"), F.length(gap).alias("gap")))
+    both = F.zip_with(found, F.split(text, pattern, -1), lambda m, gap: F.struct(m.alias("m"), F.length(gap).alias("gap")))
     both = F.filter(both, lambda x: x["m"].isNotNull())  # the piece after the last match
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    width = lambda x: x["gap"] + F.length(x["m"])
+    parts = F.transform(blocks(both), lambda part: F.struct(
+        part.alias("part"), F.aggregate(part, F.lit(0), lambda at, x: at + width(x)).alias("width")
+    ))
+
+    def spans(part: Column, before: Column) -> Column:
+        def span(x: Column, inside: Column) -> Column:
+            begin = before + inside + x["gap"]
+            return F.struct(begin.alias("start"), (begin + F.length(x["m"])).alias("end"), x["m"].alias("value"))
 
-    def step(acc: Column, x: Column) -> Column:
-        begin = acc["at"] + x["gap"]
-        end = begin + F.length(x["m"])
-        span = F.struct(begin.alias("start"), end.alias("end"), x["m"].alias("value"))
-        return F.struct(
-            end.alias("at"),
-            F.when(valid(x["m"]), F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"),
-        )
+        return F.zip_with(part["part"], running(F.transform(part["part"], width), add), span)
 
-    return F.aggregate(both, start, step, lambda acc: acc["spans"])
+    every = let(parts, lambda ps: F.zip_with(ps, running(F.transform(ps, lambda p: p["width"]), add), spans))
+    return F.filter(F.flatten(every), lambda span: valid(span["value"]))
+
+
+def rewritten(text: Column, spans: Column, filler: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``filler(at, span)`` for each of its sorted ``spans``.
+
+    ``at`` is where the spans before it end. Each block of spans works on its own
+    part of the text.
+    """
+    parts = F.transform(blocks(spans), lambda part: F.struct(
+        part.alias("part"), F.coalesce(F.array_max(F.transform(part, lambda s: s["end"])), F.lit(0)).alias("end")
+    ))
+
+    def write(part: Column, begin: Column) -> Column:
+        piece = F.substring(text, begin + 1, F.greatest(part["end"] - begin, F.lit(0)))
+        cut = F.struct(begin.alias("at"), F.lit("").alias("out"), piece.alias("piece"))
+
+        def step(acc: Column, s: Column) -> Column:
+            between = F.substring(acc["piece"], acc["at"] - begin + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
+            return F.struct(
+                F.greatest(acc["at"], s["end"]).alias("at"),
+                F.concat(acc["out"], between, filler(acc["at"], s)).alias("out"),
+                acc["piece"].alias("piece"),
+            )
+
+        return F.aggregate(part["part"], cut, step, lambda acc: acc["out"])
+
+    def whole(ps: Column) -> Column:
+        ends = F.transform(ps, lambda p: p["end"])
+        written = F.zip_with(ps, running(ends, lambda a, b: F.greatest(a, b)), write)
+        return F.concat(F.array_join(written, ""), F.substring(text, F.array_max(ends) + 1, F.length(text)))
+
+    return let(parts, whole)
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
@@ -101,16 +159,8 @@ def all_spans() -> Column:
 def bare_text() -> Column:
     """The text with spaces for its entities, so that all other words keep their places."""
     text = F.col("doc.text")
-
-    def step(acc: Column, s: Column) -> Column:
-        begin = F.greatest(acc["at"], s["start"])
-        end = F.greatest(acc["at"], s["end"])
-        between = F.substring(text, acc["at"] + 1, begin - acc["at"])
-        return F.struct(end.alias("at"), F.concat(acc["out"], between, F.repeat(F.lit(" "), end - begin)).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text)))
-    return F.when(F.size(all_spans()) > 0, F.aggregate(F.array_sort(all_spans()), start, step, rest)).otherwise(text)
+    blank = lambda at, s: F.repeat(F.lit(" "), s["end"] - F.greatest(at, s["start"]))
+    return F.when(F.size(all_spans()) > 0, rewritten(text, F.array_sort(all_spans()), blank)).otherwise(text)
 
 
 def text_terms() -> Column:
@@ -207,16 +257,8 @@ def mask_private(docs: DataFrame) -> DataFrame:
 
     named = [F.transform(c, tagged(kind)) for kind, c in columns]
 
-    def step(acc: Column, s: Column) -> Column:
-        between = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        return F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= acc["at"], F.concat(acc["out"], between, s["tag"])).otherwise(acc["out"]).alias("out"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text)))
-    masked = F.aggregate(F.array_sort(F.concat(*named)), start, step, rest)
+    tag = lambda at, s: F.when(s["start"] >= at, s["tag"]).otherwise("")
+    masked = rewritten(text, F.array_sort(F.concat(*named)), tag)
     has_any = reduce(lambda a, b: a | b, [F.size(c) > 0 for _, c in columns])
     clean = F.when(text.isNotNull() & has_any, masked).otherwise(text)
     return found.select(*[clean.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
