@@ -13,7 +13,7 @@ from moodtide.llm import decontaminate, language_model, line_quality, ngram_join
 from moodtide.llm.gru import Gru
 from moodtide.llm.language import LanguageNetwork
 from moodtide.llm.pairwise_quality import PairwiseQuality
-from moodtide.llm.private import mask_private
+from moodtide.llm.private import BLOCK, bare_text, find_entities, mask_private
 from moodtide.llm.toxicity import ToxicityChain
 from moodtide.llm.words import word_batches
 
@@ -211,3 +211,15 @@ def test_classifiers_learn_and_take_odd_texts():
     for empty in (PairwiseQuality.fit([], np.zeros(0)).scores(odd), ToxicityChain.fit([], np.zeros((0, 1)), ["x"]).probabilities(odd)):
         assert len(empty) == len(ODD)
     assert LanguageNetwork.fit([], []).languages == []
+
+
+def test_private_data_in_texts_with_more_spans_than_a_block(spark):
+    """The addresses are made up for the test."""
+    texts = [" ".join(f"é{i} user{i}@mail{i % 7}.example.org" for i in range(n)) + " end" for n in (0, 1, BLOCK, BLOCK + 1, 40 * BLOCK + 3)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, ""])], "doc_id bigint, text string")
+    found = find_entities(docs).select("doc.doc_id", "doc.text", "found.email", bare_text().alias("bare")).collect()
+    assert len(found) == len(texts) + 2
+    for r in found:
+        want = [(*m.span(), m.group()) for m in re.finditer(r"[\w.]+@[\w.]+", r.text or "")]
+        assert [tuple(s) for s in r.email] == want
+        assert r.bare == (None if r.text is None else re.sub(r"[\w.]+@[\w.]+", lambda m: " " * len(m.group()), r.text))
