@@ -4,8 +4,8 @@ The list is held as a cascade of Bloom filters. The first filter encodes the
 hosts under listed domains. Other hosts of the corpus that it wrongly accepts go into a
 second filter, listed ones that this one wrongly accepts into a third, and
 so on until no error is left. For every host of the corpus the cascade then
-answers exactly, and it is small enough to travel inside the query's plan: no
-row of the corpus is joined or shuffled to be judged.
+answers exactly, and it travels inside the query's plan: no row of the corpus is
+joined or shuffled to be judged. It takes a byte or two for each listed host.
 
 Everything here is built from Spark's own functions.
 """
@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtide.llm.bloom import key_filter
 from moodtide.llm.corpus import stored, table
 
 # (verdict, rule): a rule fits its host with all subdomains, from its path on.
@@ -30,11 +31,6 @@ RULES = [
 # A domain with one of these words in its name is put on the list.
 UNWANTED_WORDS = ["adult", "ads", "bets", "casino", "pills", "porn", "spam"]
 
-BITS_PER_KEY = 8
-HASHES = 4
-# The largest filter that is put into a plan, in 64-bit words: 8 MB, for some eight
-# million listed hosts. Hosts of a longer list are looked up by a join.
-MAX_FILTER_WORDS = 1 << 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -62,42 +58,12 @@ def domains(host: Column) -> Column:
     )
 
 
-def _places(level: int, words: int) -> list[Column]:
-    """The bits that stand for a ``host`` in a level's filter of so many 64-bit words."""
-    return [F.pmod(F.xxhash64("host", F.lit(level), F.lit(k)), F.lit(words * 64)) for k in range(HASHES)]
-
-
-def _filter_row(keys: DataFrame, level: int, words: int) -> DataFrame:
-    """One row with the filter over ``keys`` as an array of 64-bit words."""
-    bits = (
-        keys.select(F.explode(F.array(*_places(level, words))).alias("place"))
-        .groupBy(F.floor(F.col("place") / 64).cast("int").alias("at"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("bits"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("at", "bits"))).alias("m"))
-    )
-    every = F.sequence(F.lit(0), F.lit(words - 1))
-    return bits.select(F.transform(every, lambda i: F.coalesce(F.col("m")[i], F.lit(0).cast("bigint"))).alias("bits"))
-
-
-def _in_filter(stored_filter: DataFrame, level: int, words: int) -> Column:
-    """Whether the filter accepts ``host``. The filter is a scalar subquery of the plan."""
-    bits = stored_filter.scalar()
-    at = lambda p: F.getbit(F.get(bits, F.floor(p / 64).cast("int")), (p % 64).cast("int")) == 1
-    return reduce(lambda a, b: a & b, [at(p) for p in _places(level, words)])
-
-
-def build_cascade(listed: DataFrame, others: DataFrame) -> Column | None:
-    """Whether ``host`` is one of ``listed``, exact for all hosts of both tables.
-
-    None if the first filter would exceed its size limit.
-    """
+def build_cascade(listed: DataFrame, others: DataFrame) -> Column:
+    """Whether ``host`` is one of ``listed``, exact for all hosts of both tables."""
     tests: list[Column] = []
     keys, rest = listed, others
     while n := keys.count():
-        level, words = len(tests), n * BITS_PER_KEY // 64 + 1
-        if words > MAX_FILTER_WORDS:
-            return None
-        tests.append(_in_filter(stored(_filter_row(keys, level, words), "url-filter"), level, words))
+        tests.append(key_filter(keys, n, seed=len(tests)))
         keys, rest = stored(rest.filter(tests[-1]), "url-errors"), keys
     return reduce(lambda wrong, test: test & ~wrong, reversed(tests), F.lit(False))
 
@@ -108,11 +74,7 @@ def mark_listed(pages: DataFrame, unwanted: DataFrame) -> DataFrame:
     hosts = stored(pages.select("host").distinct(), "url-hosts")
     found = hosts.select("host", F.explode(domains(F.col("host"))).alias("domain")).join(unwanted, "domain", "left_semi")
     listed = stored(found.select("host").distinct(), "url-listed")
-    test = build_cascade(listed, hosts.join(listed, "host", "left_anti"))
-    if test is None:
-        marked = listed.withColumn("listed", F.lit(True))
-        return pages.join(marked, "host", "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
-    return pages.withColumn("listed", test)
+    return pages.withColumn("listed", build_cascade(listed, hosts.join(listed, "host", "left_anti")))
 
 
 def unwanted_domains(hosts: DataFrame, words: list[str]) -> DataFrame:
