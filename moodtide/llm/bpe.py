@@ -25,13 +25,14 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from moodtide.llm.corpus import table
 
@@ -223,6 +224,23 @@ class MergeAutomaton:
         return path
 
 
+@cache
+def newer_signs() -> tuple[np.ndarray, regex.Pattern]:
+    """For each character, whether Unicode's versions differ on it, and a pattern for the
+    words of texts that hold such characters. The tokenizers library takes letters that
+    are newer than its own tables for other signs; Python's lower-casing lacks newer ones too."""
+    signs = "".join(map(chr, range(0x110000)))
+    letters = "".join(regex.findall(r"[\p{L}\p{N}]", signs))
+    split = pre_tokenizers.Split(Regex(r"[\p{L}\p{N}]+"), "removed")
+    unknown = np.array([ord(c) for piece, _ in split.pre_tokenize_str(letters) for c in piece], dtype=np.int64)
+    newer = np.array([unicodedata.category(c) == "Cn" for c in signs])
+    newer[unknown] = True
+    runs = np.split(unknown, np.flatnonzero(np.diff(unknown) > 1) + 1) if len(unknown) else []
+    other = "[" + "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs) + "]" if runs else r"[^\s\S]"
+    words = rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}--{other}]+|[\p{{N}}--{other}]|(?:[^\s\p{{L}}\p{{N}}]|{other})+"
+    return newer, regex.compile(words)
+
+
 class WordCodec:
     """Texts to ids and back, for a vocabulary file whose words end in a mark.
 
@@ -234,6 +252,7 @@ class WordCodec:
     WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
     LATIN_WORDS = re.compile(rf"[{LATIN}]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^\s{LATIN}0-9]+")
     NOT_LATIN = re.compile("[\x1c-\x1f²³¹¼-¾\u0250-\U0010ffff]")
+    NORMALISER = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 
     def __init__(self, spec: str):
         """``spec``: the vocabulary file's JSON text."""
@@ -303,7 +322,11 @@ class WordCodec:
             else:
                 # Each capital sigma becomes a plain small one, whatever follows it.
                 plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                pattern = self.WORDS if self.NOT_LATIN.search(plain) else self.LATIN_WORDS
+                pattern = self.LATIN_WORDS
+                if self.NOT_LATIN.search(plain):
+                    pattern, (newer, newer_words) = self.WORDS, newer_signs()
+                    if newer[np.frombuffer(plain.encode("utf-32-le"), dtype="<u4")].any():
+                        pattern, plain = newer_words, self.NORMALISER.normalize_str(part)
                 out.extend(pattern.findall(plain))
         return out
 
