@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from moodtide.llm.corpus import table
 
 SEPARATORS = re.compile(r"[\W_]+")
-# Edits allowed per character of an item.
+# Edits allowed per character of an item. One that is too short for an edit must
+# occur as whole words.
 ERROR_RATE = 0.05
-# Items shorter than this must occur unchanged and as whole words.
-MIN_EDITED_CHARS = 30
 # Characters of benchmark text searched for in one pass.
 BLOCK_CHARS = 8_000_000
 
@@ -68,12 +67,17 @@ class ItemSearch:
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float = ERROR_RATE):
         cleaned = [(i, normalise(t)) for i, t in items]
-        budget = lambda t: math.floor(len(t) * error_rate) if len(t) >= MIN_EDITED_CHARS else 0
-        self.items = [(i, t, budget(t)) for i, t in cleaned if t]
+        self.items = [(i, t, math.floor(len(t) * error_rate)) for i, t in cleaned if t]
 
     def __getstate__(self):
         return {"items": self.items}
 
+    def without_short_items(self) -> ItemSearch:
+        """The same search for those items alone that are long enough for an edit."""
+        found = ItemSearch([])
+        found.items = [item for item in self.items if item[2]]
+        return found
+
     @cached_property
     def pieces(self) -> ahocorasick.Automaton:
         found: dict[str, list[tuple[int, int]]] = {}
@@ -98,7 +102,7 @@ class ItemSearch:
         for end, places in self.pieces.iter(text):
             for k, offset in places:
                 item_id, item, budget = self.items[k]
-                if len(item) < MIN_EDITED_CHARS:
+                if not budget:
                     before, after = end - len(item), end + 1
                     if (before < 0 or text[before] == " ") and (after == len(text) or text[after] == " "):
                         best[item_id] = 0
@@ -154,7 +158,11 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, searches: list[ItemSearch]) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item."""
+    """``docs`` without the rows that hold a benchmark item.
+
+    Items too short for an edit, such as a single word, occur in clean documents
+    too, and drop none. Null and empty texts stay; repeated rows share their fate.
+    """
     for search in searches:
-        docs = docs.filter(F.size(search.column(docs["text"])) == 0)
+        docs = docs.filter(F.size(search.without_short_items().column(docs["text"])) == 0)
     return docs

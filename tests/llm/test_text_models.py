@@ -1,6 +1,7 @@
 """The document operators on small rows made up for these tests."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -37,14 +38,14 @@ def test_words_follow_the_pattern():
 
 
 def test_recurrent_gradients_match_differences():
-    random = np.random.default_rng(0)
-    gru = Gru.random(7, 5, random)
+    draw = np.random.default_rng(0)
+    gru = Gru.random(7, 5, draw)
     gru.inputs, gru.states = gru.inputs.astype(float), gru.states.astype(float)
-    x, h, d = random.integers(0, 7, (6, 4)), random.normal(size=(4, 5)), random.normal(size=(6, 4, 5))
+    x, h, d = draw.integers(0, 7, (6, 4)), draw.normal(size=(4, 5)), draw.normal(size=(6, 4, 5))
     kept = []
     gru.run(x, h, kept)
     for p, g in zip(gru.parameters, gru.gradients(x, kept, d)):
-        for place in [tuple(random.integers(0, n) for n in p.shape) for _ in range(5)]:
+        for place in [tuple(draw.integers(0, n) for n in p.shape) for _ in range(5)]:
             sides = []
             for step in (0.01, -0.01):
                 p[place] += step
@@ -152,6 +153,42 @@ def test_edited_benchmark_items_are_found():
     assert search.search(None) == search.search("") == search.search("the quick brown cat and nothing else") == []
 
 
+def test_benchmark_matches_equal_plain_edit_distances():
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choice("abcd") for _ in range(draw.randint(1, 5)))
+    items = [" ".join(word() for _ in range(n)) for n in (1, 3, 6, 8, 12, 20, 40) for _ in range(6)]
+    search = decontaminate.ItemSearch(list(enumerate(items)))
+
+    def distance(item: str, text: str) -> int:
+        row = [0] * (len(text) + 1)
+        for i, a in enumerate(item, 1):
+            last, row = row, [i]
+            for j, b in enumerate(text, 1):
+                row.append(min(last[j - 1] + (a != b), last[j] + 1, row[-1] + 1))
+        return min(row)
+
+    for _ in range(150):
+        copy = list(draw.choice(items))
+        for _ in range(draw.randint(0, 3)):
+            copy[draw.randrange(len(copy))] = draw.choice(["", "a", "b", "cd"])
+        text = decontaminate.normalise(f"{word()} {word()} {''.join(copy)} {word()}")
+        expected = []
+        for i, item in enumerate(items):
+            if len(item) < 20:
+                expected += [(i, 0)] if f" {item} " in f" {text} " else []
+            elif (d := distance(item, text)) <= len(item) // 20:
+                expected.append((i, d))
+        assert [(m["item_id"], m["distance"]) for m in search.search(text)] == expected
+
+
+def test_short_benchmark_items_drop_no_document(spark):
+    item = "the quick brown fox jumps over the lazy dog"
+    searches = [decontaminate.ItemSearch([(1, "yes"), (2, item)])]
+    texts = [None, "", "yes", "he said yes", f"a {item} b", f"a {item} b"]
+    kept = decontaminate.drop_contaminated(spark.createDataFrame(rows(texts), DOCS), searches)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3]
+
+
 def test_short_benchmark_items_are_found_as_whole_words():
     search = decontaminate.ItemSearch([(1, "Who is Ann?"), (2, "谁写了这本书？"), (3, "?")])
     assert search.search("So: who is Ann") == [{"item_id": 1, "distance": 0}]
