@@ -41,7 +41,7 @@ NEVER = -1
 # Marks the end of a word; it never stands alone but belongs to the last byte.
 END = "Ā"
 # Distinct words whose encoding one Python worker remembers, and arcs likewise.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 CACHED_ARCS = 400_000
 # Words of up to this many bytes are encoded many at a time.
 SHORT_WORD = 40
@@ -49,7 +49,7 @@ SHORT_WORD = 40
 # of these, ASCII signs and plain digits in the same way as Unicode classes do.
 LATIN = "".join(c for c in map(chr, range(0x250)) if c.isalpha())
 # Characters of text whose words are held at once.
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 400_000
 
 
 def byte_letters() -> dict[str, str]:
@@ -229,11 +229,11 @@ def newer_signs() -> tuple[np.ndarray, regex.Pattern]:
     """For each character, whether Unicode's versions differ on it, and a pattern for the
     words of texts that hold such characters. The tokenizers library takes letters that
     are newer than its own tables for other signs; Python's lower-casing lacks newer ones too."""
-    signs = "".join(map(chr, range(0x110000)))
-    letters = "".join(regex.findall(r"[\p{L}\p{N}]", signs))
+    signs = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    letters = "".join(regex.findall(r"[\p{L}\p{N}]+", signs))
     split = pre_tokenizers.Split(Regex(r"[\p{L}\p{N}]+"), "removed")
     unknown = np.array([ord(c) for piece, _ in split.pre_tokenize_str(letters) for c in piece], dtype=np.int64)
-    newer = np.array([unicodedata.category(c) == "Cn" for c in signs])
+    newer = np.fromiter((unicodedata.category(c) == "Cn" for c in signs), dtype=bool, count=len(signs))
     newer[unknown] = True
     runs = np.split(unknown, np.flatnonzero(np.diff(unknown) > 1) + 1) if len(unknown) else []
     other = "[" + "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs) + "]" if runs else r"[^\s\S]"
