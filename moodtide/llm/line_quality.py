@@ -129,14 +129,16 @@ def judge_quality(
     texts = facts_table.select(F.coalesce("host", F.lit("")).alias("host"), "text_hash").distinct()
     limit = F.col("host_texts") * max_percent / 100
     # Only hosts whose share is above the fixed number, each with many texts.
-    large = texts.groupBy("host").agg(F.count("*").alias("host_texts")).filter(limit > max_texts)
+    large = stored(texts.groupBy("host").agg(F.count("*").alias("host_texts")).filter(limit > max_texts), "line-hosts")
+    if large.count() <= BROADCAST_LINES:
+        large = F.broadcast(large)
     repeated = stored(
         lines.groupBy("host", "line", "text_hash")
         .agg(F.lit(1).alias("one"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("texts"))
         .filter(F.col("texts") > max_texts)
-        .join(F.broadcast(large), "host", "left")
+        .join(large, "host", "left")
         .filter(F.col("host_texts").isNull() | (F.col("texts") > limit))
         .select("host", "line"),
         "line-repeats",
