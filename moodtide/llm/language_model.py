@@ -38,9 +38,8 @@ COMMON, CLASS_SIZE = 512, 32
 # The last letters that make a class of other words; the remaining ones share one.
 ENDINGS = b"adeghlnorstuy.,"
 STATE = 16
-# Rounds of training. With so many words for each round, every round takes its own
-# share of the texts; a smaller corpus is read whole in each.
-ROUNDS, ROUND_WORDS = 4, 1_000_000
+# Rounds of training. Each takes its own share of the texts, so that every text is read once.
+ROUNDS = 4
 # Texts trained on side by side.
 LANES = 128
 WINDOW = 24
@@ -303,9 +302,8 @@ def learn_model(docs: DataFrame, counts: DataFrame) -> LanguageModel:
         rare[r["e"]] = r["n"], r["k"]
     np.subtract.at(rare, keys[n > 0] & 15, np.column_stack([n, np.ones(len(n))])[n > 0])
     model = LanguageModel.start(keys, n, rare)
-    parts = ROUNDS if n.sum() + rare[:, 0].sum() >= ROUNDS * ROUND_WORDS else 1
     for k in range(ROUNDS):
-        own = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)) == k % parts).select("text")
+        own = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == k).select("text")
         trained = own.mapInArrow(partial(train_texts, model, 0.01 / (1 + k)), "words bigint, weights array<float>")
         weights = trained.select("words", F.posexplode("weights").alias("place", "weight"))
         mean = F.sum(F.col("weight").cast("double") * F.col("words")) / F.sum("words")
