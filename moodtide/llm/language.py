@@ -13,26 +13,27 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodtide.llm.corpus import id_bucket, table
+from moodtide.llm.corpus import id_bucket, stored, table
 from moodtide.llm.gru import Adam, Gru, softmax
 from moodtide.llm.words import LOWER, WordBatch, sums_between, word_batches
 
 # A fold of the documents whose languages are never learned from.
 FOLDS, HELD_OUT = 4, 2
-# Texts to learn from: at most this many of a language, and at most this many
-# characters of each. Of more languages, the commonest are learned.
+# Texts to learn from: at most this many of a language, and this many in all, which
+# all languages share evenly; at most this many characters of each.
 SAMPLE_PER_LANGUAGE = 600
+SAMPLE_TEXTS = 12_000
 SAMPLE_CHARS = 2000
-MAX_LANGUAGES = 300
 STATE = 16
 STEPS, WORDS_PER_STEP = 900, 1024
 # A longer word is read in pieces of this many bytes.
 PIECE = 24
-# Words whose labels are remembered while a batch of texts is read.
-REMEMBERED = 1 << 19
+# Probabilities that are remembered for words already read, and those worked on at once.
+REMEMBERED = 1 << 21
+AT_ONCE = 1 << 17
 UNKNOWN = "und"
 
 LETTER = regex.compile(r"\p{L}")
@@ -113,10 +114,11 @@ class LanguageNetwork:
         """For each chosen word, the labels' probabilities summed over its letters."""
         starts, lengths, owner = _pieces(words, chosen)
         sums = np.zeros((len(starts), len(self.languages)), dtype=np.float32)
+        step = max(16, min(1024, AT_ONCE // (PIECE * max(1, len(self.languages)))))
         for n in np.unique(lengths):
             same = np.flatnonzero(lengths == n)
-            for a in range(0, len(same), 1024):
-                rows = same[a : a + 1024]
+            for a in range(0, len(same), step):
+                rows = same[a : a + step]
                 x = words.lower[starts[rows] + np.arange(n)[:, None]]
                 sums[rows] = np.einsum("twk,tw->wk", self.label(x), IS_LETTER[x].astype(np.float32))
         first = np.flatnonzero(np.diff(owner, prepend=-1))
@@ -125,10 +127,12 @@ class LanguageNetwork:
     def word_sums(self, words: WordBatch) -> np.ndarray:
         """The same for every word of the batch; known words are looked up."""
         if self._known is None:
-            self._known = np.zeros(REMEMBERED, np.uint64), np.zeros((REMEMBERED, len(self.languages)), np.float32)
+            # A power of two, so that the last bits of a word's hash give its slot.
+            slots = 1 << (REMEMBERED // max(1, len(self.languages))).bit_length() - 1
+            self._known = np.zeros(slots, np.uint64), np.zeros((slots, len(self.languages)), np.float32)
         keys, values = self._known
         hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        slots = hashes & np.uint64(REMEMBERED - 1)
+        slots = hashes & np.uint64(len(keys) - 1)
         found = values[slots]
         new = np.flatnonzero(keys[slots] != hashes)
         found[new] = self._read(words, first[new])
@@ -164,19 +168,34 @@ class LanguageNetwork:
         return self.__dict__ | {"_known": None}
 
 
-def learn_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageNetwork:
-    """Fit on texts of ``docs`` with a known ``lang``, spread evenly over the ids."""
+def learn_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, steps: int = STEPS) -> LanguageNetwork:
+    """Fit on texts of ``docs`` with a known ``lang``, spread evenly over the ids.
+
+    Every language is learned. The more there are, the fewer texts of each.
+    """
     known = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    if not counts:
+    counts = stored(known.groupBy("lang").agg(F.count("*").alias("n")), "languages")
+    languages = counts.count()
+    if not languages:
         return LanguageNetwork.fit([], [])
-    # A little more than needed, so that chance seldom leaves a language short.
-    share = F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], min(1.0, 1.3 * per_language / r["count"]))])
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(23)), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
+    each = max(1, min(per_language, SAMPLE_TEXTS // languages))
+    # A little more than needed, so that chance seldom leaves a common language short; a rare one is taken whole.
+    share = F.when(F.col("n") <= 20 * each, 1.0).otherwise(1.3 * each / F.col("n") + 10 / F.col("n"))
     room = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
     part = F.substring("text", F.pmod(F.xxhash64("doc_id"), room).cast("int") + 1, F.lit(SAMPLE_CHARS))
-    rows = known.filter(drawn).select("lang", part.alias("text")).limit(2 * per_language * len(counts)).collect()
-    return LanguageNetwork.fit([r["text"] for r in rows], [r["lang"] for r in rows])
+    first = Window.partitionBy("lang").orderBy("order", "doc_id", "text")
+    rows = (
+        known.join(F.broadcast(counts), "lang")  # one row per language
+        .withColumn("order", F.xxhash64("doc_id", F.lit(23)))
+        .filter(F.pmod("order", F.lit(1 << 20)) < share * (1 << 20))
+        .select("lang", "order", "doc_id", part.alias("text"))
+        .withColumn("place", F.row_number().over(first))
+        .filter(F.col("place") <= each)
+        .orderBy("lang", "place")
+        .select("lang", "text")
+        .collect()
+    )
+    return LanguageNetwork.fit([r["text"] for r in rows], [r["lang"] for r in rows], steps)
 
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moodtide.llm import decontaminate, language_model, line_quality, ngram_join, url_cascade
 from moodtide.llm.gru import Gru
-from moodtide.llm.language import LanguageNetwork
+from moodtide.llm.language import LanguageNetwork, learn_languages
 from moodtide.llm.pairwise_quality import PairwiseQuality
 from moodtide.llm.private import BLOCK, bare_text, find_entities, mask_private
 from moodtide.llm.toxicity import ToxicityChain
@@ -250,6 +250,15 @@ def test_classifiers_learn_and_take_odd_texts():
     assert LanguageNetwork.fit([], []).languages == []
 
 
+def test_every_language_is_learned_however_many_there_are(spark):
+    """The languages are made up: each has its own letter."""
+    texts = [(i, f"{chr(0x4E00 + i % 320) * 3} " * 5, f"x{i % 320}", "s", 5, "x") for i in range(640)]
+    network = learn_languages(spark.createDataFrame(texts, DOCS), steps=20)
+    assert network.languages == sorted({t[2] for t in texts})
+    found = network.probabilities(pa.array([t[1] for t in texts[:5]] + [None]))
+    assert found.shape == (6, 320) and found.sum(axis=1).round(3).tolist() == [1] * 5 + [0]
+
+
 def test_private_data_in_texts_with_more_spans_than_a_block(spark):
     """The addresses are made up for the test."""
     texts = [" ".join(f"é{i} user{i}@mail{i % 7}.example.org" for i in range(n)) + " end" for n in (0, 1, BLOCK, BLOCK + 1, 40 * BLOCK + 3)]
