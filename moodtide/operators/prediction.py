@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.config import checkpoint_root
-from moodtide.operators.matching import lexicon_for_join, tokenize
+from moodtide.operators.matching import brought_together, lexicon_for_join, tokenize
 
 # Posts' worth of trust in the overall mix of feelings, against what a term's own posts show.
 PRIOR_POSTS = 5.0
@@ -21,7 +21,8 @@ def posts_with_terms(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     A post is a distinct ``post_id`` with the terms of its distinct texts.
     ``known`` is the feeling it mentions most (ties by feeling), or null.
     """
-    found = tokenize(posts.select("post_id", "text").distinct()).join(lexicon_for_join(lexicon), "term", "left")
+    texts = brought_together(posts.select("post_id", "text"), "post_id").distinct()
+    found = tokenize(texts).join(lexicon_for_join(lexicon), "term", "left")
     counts = found.groupBy("post_id", "feel").agg(
         F.count(F.lit(1)).alias("n"), F.collect_set(F.when(F.col("feel").isNull(), F.col("term"))).alias("terms")
     )
@@ -43,7 +44,8 @@ def predict_feelings(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     the smaller feeling. Without any known feeling there are no rows.
 
     Common terms are joined by broadcast where the posts are; all others are too rare
-    to make a join's partition large.
+    to make a join's partition large. What those say is brought to their posts
+    before any feeling is scored, so the scores themselves are never shuffled.
     """
     checkpoint_root(posts.sparkSession)
     held = posts_with_terms(posts, lexicon).checkpoint()
@@ -64,19 +66,24 @@ def predict_feelings(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     evidence = F.when(F.col("known").isNotNull(), F.struct(F.col("known").alias("feel"), "n"))
     terms = by_feel.groupBy("term").agg(F.sum("n").alias("pairs"), F.collect_list(evidence).alias("evidence")).checkpoint()
     is_common = F.col("pairs") >= terms.agg(F.sum("pairs")).scalar() * COMMON_SHARE
-    common = pairs.join(F.broadcast(terms.where(is_common)), "term", "left")
-    rare = common.where(F.col("pairs").isNull()).select("post_id", "known", "term").join(
-        terms.where(~is_common & (F.size("evidence") > 0)), "term"
+    common = F.broadcast(terms.where(is_common).select("term", "evidence"))
+    rare = pairs.join(common, "term", "left_anti").join(terms.where(~is_common & (F.size("evidence") > 0)), "term")
+    # A missing term stands for what comes with the row: a rare term's evidence or,
+    # in the post's own row, every feeling without a number, which starts its score.
+    nothing = F.array(F.lit(None).cast("string"))
+    own_rows = held.select("post_id", "known", F.concat("terms", nothing).alias("terms"))
+    rare_rows = rare.select("post_id", "known", nothing.alias("terms"), F.col("evidence").alias("rare"))
+    rows = brought_together(own_rows.unionByName(rare_rows, allowMissingColumns=True), "post_id")
+    every_feel = feels.agg(F.collect_list(F.struct("feel", F.lit(None).cast("bigint").alias("n")))).scalar()
+    said = F.when(F.col("term").isNull(), F.coalesce("rare", every_feel)).otherwise(F.col("evidence"))
+    spoken = rows.select("post_id", "known", "rare", F.explode("terms").alias("term")).join(common, "term", "left").select(
+        "post_id", "known", F.inline(said)
     )
-    spoken = common.where(F.col("pairs").isNotNull()).unionByName(rare).select("post_id", "known", F.inline("evidence"))
     # The factor that a term gives to every feeling alike is left out.
     support = F.log1p((F.col("n") - own) / (PRIOR_POSTS * prior()))
-    scores = spoken.join(F.broadcast(feels), "feel").select("post_id", "known", "feel", support.alias("score"))
-    every_feel = feels.agg(F.collect_list(F.struct("feel", "of_feel"))).scalar()
-    start = held.select("post_id", "known", F.inline(every_feel)).select(
-        "post_id", "known", "feel", F.log(prior()).alias("score")
-    )
-    summed = start.unionByName(scores).groupBy("post_id", "known", "feel").agg(F.sum("score").alias("score"))
+    score = F.when(F.col("n").isNull(), F.log(prior())).otherwise(support)
+    scores = spoken.join(F.broadcast(feels), "feel").select("post_id", "known", "feel", score.alias("score"))
+    summed = scores.groupBy("post_id", "known", "feel").agg(F.sum("score").alias("score"))
     # Rounding makes ties independent of the order in which the sum was made.
     best = F.min_by("feel", F.struct(-F.round("score", 9), "feel"))
     return summed.groupBy("post_id", "known").agg(best.alias("feel")).select("post_id", "feel", "known")

@@ -1,6 +1,14 @@
 """The physical plans keep the shape the design relies on at scale."""
 
-from moodtide.plans import cloud, posts_reports
+import os
+import re
+
+from pyspark.sql import functions as F
+
+from moodtide.operators import matching, prediction, transitions, vocabulary
+from moodtide.plans import cloud, inputs, posts_reports
+from moodtide.streaming import replay
+from tests.tables import at, post, write_tables
 
 
 def plan_text(df) -> str:
@@ -32,3 +40,14 @@ def test_top_k_limits_groups_before_shuffle(spark, sf001):
     from moodtide.plans import audience_reports
     text = plan_text(audience_reports.top_authors_per_feeling(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def small_table(spark, tmp_path):
+    rows = [post(i, f"sunny gloomy word{i} meh", at(7 * i), at(7 * i + 1), author=i % 3) for i in range(12)]
+    data = write_tables(spark, str(tmp_path / "tables"), rows)
+    return inputs.posts(spark, data), inputs.lexicon(spark, data)
+
+
+def test_posts_to_learn_from_are_shuffled_once(spark, tmp_path):
+    text = plan_text(prediction.posts_with_terms(*small_table(spark, tmp_path)))
+    assert text.count("Exchange hashpartitioning") == 1
