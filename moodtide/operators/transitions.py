@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtide.operators.matching import lexicon_for_join, tokenize
+from moodtide.operators.matching import brought_together, lexicon_for_join, tokenize
 
 POST = ("author_id", "created_at", "post_id", "text")
 RANGE_SECONDS = 60
@@ -14,7 +14,7 @@ RANGE_SECONDS = 60
 def labelled_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each distinct post with a mention and the feeling it mentions most
     (ties by feeling). The posts are shuffled once, by all of their columns."""
-    terms = tokenize(posts.select(*POST).distinct(), keep=POST)
+    terms = tokenize(brought_together(posts.select(*POST), *POST).distinct(), keep=POST)
     counts = terms.join(lexicon_for_join(lexicon), "term").groupBy(*POST, "feel").agg(F.count(F.lit(1)).alias("n"))
     return counts.groupBy(*POST).agg(F.min_by("feel", F.struct(-F.col("n"), "feel")).alias("feel"))
 

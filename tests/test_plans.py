@@ -51,3 +51,8 @@ def small_table(spark, tmp_path):
 def test_posts_to_learn_from_are_shuffled_once(spark, tmp_path):
     text = plan_text(prediction.posts_with_terms(*small_table(spark, tmp_path)))
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_labelling_shares_posts_among_tasks_by_their_number(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(matching, "POSTS_PER_TASK", 2)
+    assert transitions.labelled_posts(*small_table(spark, tmp_path)).rdd.getNumPartitions() == 7
