@@ -56,3 +56,9 @@ def test_posts_to_learn_from_are_shuffled_once(spark, tmp_path):
 def test_labelling_shares_posts_among_tasks_by_their_number(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(matching, "POSTS_PER_TASK", 2)
     assert transitions.labelled_posts(*small_table(spark, tmp_path)).rdd.getNumPartitions() == 7
+
+
+def test_unlisted_terms_are_paired_in_one_pass(spark, tmp_path):
+    text = plan_text(vocabulary.unlisted_term_feelings(*small_table(spark, tmp_path)))
+    # Once for the pairs and once for the feelings' own counts.
+    assert text.count("Generate posexplode") == 2
