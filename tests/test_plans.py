@@ -62,3 +62,11 @@ def test_unlisted_terms_are_paired_in_one_pass(spark, tmp_path):
     text = plan_text(vocabulary.unlisted_term_feelings(*small_table(spark, tmp_path)))
     # Once for the pairs and once for the feelings' own counts.
     assert text.count("Generate posexplode") == 2
+
+
+def test_each_replayed_slice_has_a_task_of_its_own(spark, tmp_path):
+    posts, _ = small_table(spark, tmp_path)
+    folder = str(tmp_path / "slices")
+    replay.stage_slices(posts, F.col("created_at"), folder, 10, *replay.slice_bounds(posts, F.col("created_at"), 10))
+    tasks = [re.search(r"part-(\d+)", name)[1] for name in os.listdir(folder) if name.endswith(".parquet")]
+    assert len(tasks) == len(set(tasks)) > 5
