@@ -3,13 +3,13 @@
 Each document has a score, a linear function of simple facts about its text.
 The probability that one document is preferred to another is the logistic
 function of the difference of their scores, so the weights are learned from
-pairs of a better and a worse document. The cut between good and bad is then a
-quantile of the scores.
+pairs of a better and a worse document. The cut between good and bad is then
+the quantile of all labelled documents' scores that parts them best.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from moodtide.llm.words import WordBatch, span_hashes, sums_between, word_batche
 SAMPLE_PER_VALUE = 3000
 SAMPLE_CHARS = 20_000
 PAIRS = 30_000
+# Steps between the least and the greatest possible score at which a cut may lie.
+LEVELS = 100_000
 # A document counts as good from this score on.
 GOOD = 0.3
 # A fold of the documents whose labels are never learned from.
@@ -101,17 +103,42 @@ class PairwiseQuality:
             w -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
         w /= spread
         scores = x @ w
-        return cls(w, cls._quantile_cut(scores[better], scores[worse]), 1 / max(float(scores.std()), 1e-6))
+        levels, level = np.unique(scores, return_inverse=True)
+        counts = [np.bincount(level[kind], minlength=len(levels)) for kind in (better, worse)]
+        return cls(w, cls._quantile_cut(levels, *counts), 1 / max(float(scores.std()), 1e-6))
 
     @staticmethod
-    def _quantile_cut(good: np.ndarray, bad: np.ndarray) -> float:
-        """The score quantile that parts the two kinds with the least mean error
-        rate, in the middle of its gap."""
-        levels = np.linspace(0, 1, 2001)
-        both = np.quantile(np.concatenate([good, bad]), levels)
-        wrong = np.searchsorted(np.sort(good), both) / len(good) + 1 - np.searchsorted(np.sort(bad), both) / len(bad)
-        best = np.flatnonzero(wrong <= wrong.min() + 1e-12)
-        return float((both[best[0]] + both[best[-1]]) / 2)
+    def _quantile_cut(levels: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+        """The score that parts the two kinds with the least mean error rate, in
+        the middle of its gap. ``good`` and ``bad`` count the texts at each of the
+        ascending ``levels``."""
+        wrong = np.cumsum(good) / good.sum() - np.cumsum(bad) / bad.sum()
+        best = int(np.argmin(wrong[:-1])) if len(levels) > 1 else 0
+        return float(levels[best : best + 2].mean())
+
+    def with_cut_from(self, docs: DataFrame, labels: DataFrame) -> PairwiseQuality:
+        """The same weights with the cut that suits every labelled text best.
+
+        Texts are scored where they are; only ids and levels are shuffled, and
+        at most ``LEVELS`` counts are collected.
+        """
+        # Features lie between 0 and 1, which bounds the scores.
+        low, high = self.weights[self.weights < 0].sum(), self.weights[self.weights > 0].sum()
+        if low == high:
+            return self
+        step = (high - low) / LEVELS
+
+        @F.arrow_udf("int")
+        def level(texts: pa.Array) -> pa.Array:
+            return pa.array(((features_of(texts) @ self.weights - low) / step).astype(np.int32))
+
+        known = labels.select("doc_id", "quality").filter("quality in (0, 1)")
+        rated = docs.filter("text is not null").select("doc_id", level("text").alias("level")).join(known, "doc_id")
+        found = rated.groupBy("level").agg(F.sum("quality"), F.sum(1 - F.col("quality"))).orderBy("level").collect()
+        levels, good, bad = np.array(found, dtype=float).reshape(-1, 3).T
+        if not good.sum() or not bad.sum():
+            return self
+        return replace(self, cut=self._quantile_cut(low + (levels + 0.5) * step, good, bad))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1, higher for better texts."""
@@ -127,9 +154,11 @@ class PairwiseQuality:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> PairwiseQuality:
-    """Fit on ``labels`` (``doc_id, quality`` with 1 for good and 0 for bad)."""
+    """Fit on ``labels`` (``doc_id, quality`` with 1 for good and 0 for bad): the
+    weights on a bounded sample, the cut on every labelled text."""
     sample = labelled_sample(docs, labels, ["quality"], SAMPLE_PER_VALUE, SAMPLE_CHARS)
-    return PairwiseQuality.fit([s[0] for s in sample], np.array([s[1] for s in sample], dtype=int))
+    model = PairwiseQuality.fit([s[0] for s in sample], np.array([s[1] for s in sample], dtype=int))
+    return model.with_cut_from(docs, labels)
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -269,3 +269,15 @@ def test_private_data_in_texts_with_more_spans_than_a_block(spark):
         want = [(*m.span(), m.group()) for m in re.finditer(r"[\w.]+@[\w.]+", r.text or "")]
         assert [tuple(s) for s in r.email] == want
         assert r.bare == (None if r.text is None else re.sub(r"[\w.]+@[\w.]+", lambda m: " " * len(m.group()), r.text))
+
+
+def test_quality_cut_counts_every_labelled_text(spark, monkeypatch):
+    from moodtide.llm import pairwise_quality as quality
+
+    # Made-up texts: the more bars, the worse; those with up to 20 are good.
+    docs = spark.createDataFrame([(i, "word " * 40 + "| " * (i % 41)) for i in range(820)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 41 <= 20) as quality")
+    monkeypatch.setattr(quality, "SAMPLE_PER_VALUE", 1)
+    model = quality.learn_quality(docs, labels)
+    rated = docs.join(labels, "doc_id").select("quality", (model.column(docs["text"]) >= quality.GOOD).cast("int").alias("got"))
+    assert rated.filter("quality != got").count() == 0
