@@ -25,7 +25,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import cache, cached_property
+from functools import cache, cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +77,8 @@ class MergeAutomaton:
             pair, new = (ids[left], ids[right]), ids[left + right]
             self.parts[new], self.born[new], self.merged_at[pair] = pair, step, step
         self.longest = max(map(len, ids), default=1)
-        self.arcs: dict[tuple[int, int], int] = {}
+        # Keys are pairs of a state and a token in one number, which takes a third of a tuple's room.
+        self.arcs: dict[int, int] = {}
         self._table = np.full(1 << 20, -1, dtype=np.int64)
         # Every beginning of a symbol by its hash, with the symbol's id or -1.
         starts = dict.fromkeys(prefix for s in ids for prefix in self._beginnings(s))
@@ -177,7 +178,7 @@ class MergeAutomaton:
     def arc_end(self, state: int, token: int) -> int:
         """The step at which ``state`` loses its arc ``token``: ALWAYS if it
         keeps it, NEVER if it had none."""
-        key = (state, token)
+        key = state << 20 | token
         end = self.arcs.get(key)
         if end is None:
             s, t = self.born[state], self.born[token]
@@ -189,7 +190,7 @@ class MergeAutomaton:
                 there = self.arc_end(state, self.parts[token][0]) > t
             else:
                 there = True
-            end = self.merged_at.get(key, ALWAYS) if there else NEVER
+            end = self.merged_at.get((state, token), ALWAYS) if there else NEVER
             self.arcs[key] = end
         return end
 
@@ -224,6 +225,13 @@ class MergeAutomaton:
         return path
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(kind: type, spec: str):
+    """The one encoder of a Python worker. Its tasks follow one another, so each goes
+    on with the words that earlier ones learned, and none keeps a second copy."""
+    return kind(spec)
+
+
 @cache
 def newer_signs() -> tuple[np.ndarray, regex.Pattern]:
     """For each character, whether Unicode's versions differ on it, and a pattern for the
@@ -258,10 +266,10 @@ class WordCodec:
         """``spec``: the vocabulary file's JSON text."""
         self.spec = spec
 
-    def __getstate__(self):
-        return {"spec": self.spec}
+    def __reduce__(self):
+        return shared_encoder, (type(self), self.spec)
 
-    @cached_property
+    @property
     def _file(self) -> dict:
         return json.loads(self.spec)
 
@@ -387,7 +395,9 @@ def token_ids(codec: WordCodec, text: Column) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batch: pa.Array) -> pa.Array:
-        return pa.array([ids.astype("int32") for ids in codec.encode_all(t.as_py() for t in batch)], type=pa.list_(pa.int32()))
+        rows = [ids.view("<i4") for ids in codec.encode_all(t.as_py() for t in batch)]
+        offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate([*rows, np.zeros(0, "<i4")]))
 
     return encode(text)
 
