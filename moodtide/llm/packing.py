@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from moodtide.llm.bpe import shared_encoder
 from moodtide.llm.corpus import stored, table
 
 SEQUENCE_TOKENS = 4096
@@ -35,7 +36,7 @@ END_ID = 1
 # Pieces of one length that are numbered in one task on average.
 NUMBERED_TOGETHER = 100_000
 # Distinct pieces of text whose tokens one Python worker remembers.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 100_000
 
 
 class BlankSplitEncoder:
@@ -54,8 +55,8 @@ class BlankSplitEncoder:
         """``spec``: the vocabulary file's JSON text."""
         self.spec = spec
 
-    def __getstate__(self):
-        return {"spec": self.spec}
+    def __reduce__(self):
+        return shared_encoder, (type(self), self.spec)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from moodtide.llm.bpe import WordCodec, load_codec
+from moodtide.llm.packing import BlankSplitEncoder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = ["", " \n\t", "it's WE'LL don't 'sx", "ΣΑΣ σς", "é ﬁ ½ ² 12345", "<|endoftext|>a<|startoftext|> b", "a\x1cb\x85c d", "x" * 5000]
@@ -38,7 +39,7 @@ def test_null_counts_as_empty(codec):
     assert [len(ids) for ids in codec.encode_all([None, ""])] == [0, 0]
 
 
-@pytest.mark.parametrize("kind", [WordCodec])
+@pytest.mark.parametrize("kind", [WordCodec, BlankSplitEncoder])
 def test_tasks_of_one_worker_share_an_encoder(kind, codec):
     """Each task unpickles its encoder anew; copies would add up in the worker's memory."""
     sent = pickle.dumps(kind(codec.spec))
