@@ -70,3 +70,18 @@ def test_each_replayed_slice_has_a_task_of_its_own(spark, tmp_path):
     replay.stage_slices(posts, F.col("created_at"), folder, 10, *replay.slice_bounds(posts, F.col("created_at"), 10))
     tasks = [re.search(r"part-(\d+)", name)[1] for name in os.listdir(folder) if name.endswith(".parquet")]
     assert len(tasks) == len(set(tasks)) > 5
+
+
+def test_large_slices_are_staged_in_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "FILE_ROWS", 1000)
+    folder, start = str(tmp_path / "slices"), F.timestamp_seconds(F.lit(1_000_000))
+    # 3,500 rows in the first slice, none in the second and two in the third.
+    later = F.when(F.col("id") < 3500, F.expr("INTERVAL 1 SECOND")).otherwise(F.expr("INTERVAL 21 SECONDS"))
+    rows = spark.range(3502).withColumn("t", start + later)
+    replay.stage_slices(rows, F.col("t"), folder, 10, *replay.slice_bounds(rows, F.col("t"), 10))
+    names = [name for name in os.listdir(folder) if name.endswith(".parquet")]
+    # Both slices have four files, so that a stream that takes four at a time takes whole slices.
+    assert sorted(name.split("-")[0] for name in names) == ["100000"] * 4 + ["100002"] * 4
+    staged = spark.read.parquet(folder)
+    assert staged.columns == ["id", "t"] and sorted(r["id"] for r in staged.collect()) == list(range(3502))
+    assert max(spark.read.parquet(f"{folder}/{name}").count() for name in names) <= 1000
