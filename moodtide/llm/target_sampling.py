@@ -10,74 +10,61 @@ greatest sums draws documents in proportion to their weights.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Regex, pre_tokenizers
 
 from moodtide.llm.corpus import stored, table
+from moodtide.llm.words import LETTERS, WordBatch, sums_between, word_batches
 
 BUCKETS = 10_000
-# Words are runs of digits, small ASCII letters and characters outside ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of digits, ASCII letters and characters outside ASCII.
+WORD_BYTES = LETTERS | np.isin(np.arange(256), np.arange(48, 58))
 MIN_WORDS = 20
 DRAWN_PERCENT = 25
 SEED = 7
-# Distinct pieces of text whose words one Python worker remembers.
-CACHED_PIECES = 400_000
-
-
-class FeatureHasher:
-    """Buckets of the words and word pairs of texts."""
-
-    def __init__(self, buckets: int = BUCKETS):
-        self.buckets = buckets
-
-    def __getstate__(self):
-        return {"buckets": self.buckets}
-
-    @cached_property
-    def _split(self) -> pre_tokenizers.Split:
-        return pre_tokenizers.Split(Regex(WORD_PATTERN), behavior="removed", invert=True)
-
-    @cached_property
-    def _known(self) -> dict[bytes, list[bytes]]:
-        return {}
-
-    def _words(self, piece: bytes) -> list[bytes]:
-        """The words of a piece without blanks, by the offsets that the splitter returns."""
-        text = piece.decode()
-        words = [text[start:end].encode() for _, (start, end) in self._split.pre_tokenize_str(text)]
-        if len(self._known) >= CACHED_PIECES:
-            self._known.clear()
-        self._known[piece] = words
-        return words
-
-    def of_text(self, text: str | None) -> np.ndarray:
-        """The bucket of every word, then of every pair. Null counts as empty.
-
-        No word crosses a blank, so the splitter sees each different piece
-        between blanks once. The words are joined by one space; a feature is the
-        stretch from the start of its first word to the end of its last.
-        """
-        known = self._known
-        pieces = (text or "").encode().lower().split()
-        words = b" ".join(chain.from_iterable(known[p] if p in known else self._words(p) for p in pieces))
-        if not words:
-            return np.zeros(0, dtype=np.int64)
-        gaps = np.flatnonzero(np.frombuffer(words, dtype=np.uint8) == 32)
-        starts, ends = [0, *(gaps + 1).tolist()], [*gaps.tolist(), len(words)]
-        windows = chain(zip(starts, ends), zip(starts, ends[1:]))
-        hashes = np.fromiter((crc32(words[a:b]) for a, b in windows), dtype=np.int64, count=2 * len(starts) - 1)
-        return hashes % self.buckets
-
-
-def bucket_counts(texts: DataFrame, hasher: FeatureHasher) -> np.ndarray:
+# Bytes of a word up to which words are hashed together.
+LONG_WORD = 64
+# The CRC-32 register after each byte, from an empty one.
+CRC_TABLE = np.array([~crc32(bytes([b ^ 255])) & 0xFFFFFFFF for b in range(256)], dtype=np.uint32) ^ np.uint32(0x00FFFFFF)
+
+
+def crc32_on(before: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The CRC-32 of each ``data[start:end]``, continued from the one in ``before``.
+
+    The spans go together, byte by byte, the longest ones first, so that those
+    which still have a byte are always the first ones.
+    """
+    sizes = ends - starts
+    order = np.argsort(-sizes)
+    at = starts[order]
+    longer = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(LONG_WORD), "right")
+    crc = ~before[order]
+    for k, n in enumerate(longer[: np.count_nonzero(longer)].tolist()):
+        part = crc[:n]
+        crc[:n] = CRC_TABLE[(part ^ data[at[:n] + k]) & 255] ^ (part >> 8)
+    out = np.empty_like(crc)
+    out[order] = ~crc
+    for i in np.flatnonzero(sizes > LONG_WORD).tolist():
+        out[i] = crc32(data[starts[i] + LONG_WORD : ends[i]], int(out[i]))
+    return out
+
+
+def feature_buckets(words: WordBatch, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bucket of every word, and of every pair of neighbours in one text,
+    joined by a space, with the number of the pair's second word."""
+    single = crc32_on(np.zeros(len(words.starts), np.uint32), words.lower, words.starts, words.ends)
+    second = np.flatnonzero(words.text_of[1:] == words.text_of[:-1]) + 1
+    spaced = ~single[second - 1]
+    spaced = ~(CRC_TABLE[(spaced ^ 32) & 255] ^ (spaced >> 8))
+    pairs = crc32_on(spaced, words.lower, words.starts[second], words.ends[second])
+    return single % buckets, pairs % buckets, second
+
+
+def bucket_counts(texts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """How many features of the column ``text`` fall into each bucket.
 
     Every task sends one row per bucket that it met, whatever it read; the
@@ -85,14 +72,15 @@ def bucket_counts(texts: DataFrame, hasher: FeatureHasher) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(hasher.buckets, dtype=np.int64)
+        total = np.zeros(buckets, dtype=np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                total += np.bincount(hasher.of_text(text.as_py()), minlength=hasher.buckets)
+            for words in word_batches(batch.column(0), WORD_BYTES):
+                for found in feature_buckets(words, buckets)[:2]:
+                    total += np.bincount(found, minlength=buckets)
         met = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], ["bucket", "n"])
 
-    counts = np.zeros(hasher.buckets, dtype=np.int64)
+    counts = np.zeros(buckets, dtype=np.int64)
     sums = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     for row in sums.collect():
         counts[row["bucket"]] = row["n"]
@@ -107,19 +95,22 @@ def bucket_gains(target: np.ndarray, corpus: np.ndarray) -> np.ndarray:
     return np.floor(1000 * np.log(ratio)).astype(np.int64)
 
 
-def weigh(docs: DataFrame, gains: np.ndarray, hasher: FeatureHasher) -> DataFrame:
+def weigh(docs: DataFrame, gains: np.ndarray) -> DataFrame:
     """``doc_id, n_features, weight``: the mean gain of each text's features,
     rounded down; 0 for a text without features."""
 
     @F.arrow_udf("n_features bigint, weight bigint")
     def weight(texts: pa.Array) -> pa.Array:
-        sizes, means = [], []
-        for text in texts:
-            found = hasher.of_text(text.as_py())
-            sizes.append(len(found))
-            means.append(int(gains[found].sum()) // max(len(found), 1))
+        sizes, means = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for words in word_batches(texts, WORD_BYTES):
+            single, pairs, second = feature_buckets(words, len(gains))
+            gained = gains[single]
+            gained[second] += gains[pairs]
+            n = np.maximum(2 * np.diff(words.first) - 1, 0)
+            sizes.append(n)
+            means.append(sums_between(gained, words.first) // np.maximum(n, 1))
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(means, pa.int64())], names=["n_features", "weight"]
+            [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(means))], names=["n_features", "weight"]
         )
 
     return docs.select("doc_id", weight("text").alias("w")).select("doc_id", "w.*")
@@ -153,9 +144,8 @@ def draw_like_target(
     within some tens of thousands. Only documents of one score are sorted
     together, which the noise keeps to less than one in 2,000.
     """
-    hasher = FeatureHasher()
-    gains = bucket_gains(bucket_counts(target, hasher), bucket_counts(docs, hasher))
-    scored = stored(weigh(docs, gains, hasher).withColumn("score", F.col("weight") + noise(seed)), "target-scores")
+    gains = bucket_gains(bucket_counts(target), bucket_counts(docs))
+    scored = stored(weigh(docs, gains).withColumn("score", F.col("weight") + noise(seed)), "target-scores")
 
     # A text of n words has n words and n - 1 pairs.
     able = F.col("score").isNotNull() & (F.col("n_features") >= 2 * min_words - 1)

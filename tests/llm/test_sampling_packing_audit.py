@@ -10,14 +10,16 @@ from zlib import crc32
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from moodtide.llm.filter_audit import FILTER_AUDIT_SQL, audit_filters
 from moodtide.llm.ngram_join import _overlaps
 from moodtide.llm.packing import BlankSplitEncoder, PackingPlan, pack_documents
-from moodtide.llm.target_sampling import draw_like_target
+from moodtide.llm.target_sampling import WORD_BYTES, draw_like_target, feature_buckets
 from moodtide.llm.term_matrix import dictionary, document_term_matrix, row_totals
+from moodtide.llm.words import word_batches
 
 LONG = "Vier fünf six 7 " * 4000
 TEXTS = [None, "", " \n\t", "a", "A a\na  a\r", "é x y\x1cz", "#* $%&|<>", "ONE TWO", "ONE TWO", LONG, LONG, "x" * 9000]
@@ -58,6 +60,16 @@ def test_drawn_documents_equal_a_plain_count(spark, docs):
     assert draw_like_target(docs.limit(0), docs.limit(0)).count() == 0
 
 
+def test_words_of_all_texts_are_hashed_together():
+    texts = ["one Two", None, "x" * 64 + " " + "y" * 65 + "-" + "é" * 200, "7"]
+    found = [feature_buckets(words, 10_000) for words in word_batches(pa.array(texts), WORD_BYTES)]
+    words = ["one", "two", "x" * 64, "y" * 65, "é" * 200, "7"]
+    pairs = [f"{words[i - 1]} {words[i]}" for i in (1, 3, 4)]
+    assert [[x.tolist() for x in f] for f in found] == [
+        [[crc32(x.encode()) % 10_000 for x in words], [crc32(x.encode()) % 10_000 for x in pairs], [1, 3, 4]]
+    ]
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
