@@ -321,7 +321,7 @@ class WordCodec:
                 path = self.automaton.encode(b.decode("latin-1") + END)
                 self._known[word] = np.array(path, dtype="<u4").tobytes()
 
-    def _split(self, text: str | None) -> list[str]:
+    def split(self, text: str | None) -> list[str]:
         """The words and special tokens of a text. Null counts as empty."""
         out = []
         for part in self._splitter.split(text or ""):
@@ -342,7 +342,7 @@ class WordCodec:
         """Token ids (unsigned 32-bit, little-endian) of each text."""
         held, chars = [], 0
         for text in texts:
-            held.append(self._split(text))
+            held.append(self.split(text))
             chars += len(text or "")
             if chars >= CHARS_AT_ONCE:
                 yield from self._encode_held(held)

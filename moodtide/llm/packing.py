@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from zlib import crc32
 
@@ -25,9 +26,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
-from moodtide.llm.bpe import shared_encoder
+from moodtide.llm.bpe import WordCodec, byte_letters, shared_encoder
 from moodtide.llm.corpus import stored, table
 
 SEQUENCE_TOKENS = 4096
@@ -35,18 +36,37 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 # Pieces of one length that are numbered in one task on average.
 NUMBERED_TOGETHER = 100_000
-# Distinct pieces of text whose tokens one Python worker remembers.
-CACHED_PIECES = 100_000
+# Pieces of text whose tokens one Python worker remembers, and words likewise. As many
+# older ones stay until that number is reached again.
+REMEMBERED = 400_000
+
+
+class Remembered(dict):
+    """Results of ``work`` by its argument, worked out when first asked for.
+
+    Beyond ``most`` results, those that are not asked for again are forgotten.
+    """
+
+    def __init__(self, work: Callable[[str], bytes], most: int = REMEMBERED):
+        super().__init__()
+        self.work, self.most, self.older = work, most, {}
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        found = self.older.get(key)
+        self[key] = found = self.work(key) if found is None else found
+        return found
 
 
 class BlankSplitEncoder:
     """Token ids of texts, for a vocabulary whose tokens never reach across blanks.
 
-    Each different piece between blanks is encoded once by the tokenizers library.
-    Only space, tab and line feed count as blanks here; the library drops or
-    splits at all others itself. A piece of printable ASCII signs needs no more
-    than lower case and a split into words, which then go to the library's
-    merging model. Any other piece goes through all of the library's steps.
+    Each different piece between blanks is split into words once, and each
+    different word goes once to the merging model of the tokenizers library.
+    Only space, tab and line feed count as blanks here; pieces are split at all
+    others later.
     """
 
     WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
@@ -59,48 +79,45 @@ class BlankSplitEncoder:
         return shared_encoder, (type(self), self.spec)
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.spec)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def _codec(self) -> WordCodec:
+        return WordCodec(self.spec)
+
+    @cached_property
+    def _model(self) -> models.Model:
+        return Tokenizer.from_str(self.spec).model
+
+    @cached_property
+    def _letters(self) -> dict[int, str]:
+        """The vocabulary's stand-in for each byte."""
+        return {ord(byte): letter for letter, byte in byte_letters().items()}
 
     @cached_property
-    def _pieces(self) -> dict[str, bytes]:
-        return {}
+    def _pieces(self) -> Remembered:
+        return Remembered(self._encode_piece)
 
     @cached_property
-    def _words(self) -> dict[str, bytes]:
-        return {}
-
-    def _word(self, word: str) -> bytes:
-        ids = self._words.get(word)
-        if ids is None:
-            ids = np.array([t.id for t in self._tokenizer.model.tokenize(word)], dtype="<u4").tobytes()
-            self._words[word] = ids
-        return ids
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode the pieces that are not yet known."""
-        for known in (self._pieces, self._words):
-            if len(known) > CACHED_PIECES:
-                known.clear()
-        others = []
-        for piece in pieces:
-            if piece in self._pieces:
-                continue
-            # Special tokens are made of ASCII signs, but are not split.
-            if piece.isascii() and piece.isprintable() and "<|" not in piece:
-                self._pieces[piece] = b"".join(map(self._word, self.WORDS.findall(piece.lower())))
-            else:
-                others.append(piece)
-        for piece, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self._pieces[piece] = np.array(found.ids, dtype="<u4").tobytes()
+    def _words(self) -> Remembered:
+        return Remembered(self._encode_word)
+
+    def _encode_word(self, word: str) -> bytes:
+        if word in self._codec.specials:
+            return struct.pack("<I", self._codec.specials[word])
+        if not (word.isascii() and word.isprintable()):
+            word = word.encode().decode("latin-1").translate(self._letters)
+        found = [t.id for t in self._model.tokenize(word)]
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        # Special tokens are made of ASCII signs, but are not split.
+        if piece.isascii() and piece.isprintable() and "<|" not in piece:
+            words = self.WORDS.findall(piece.lower())
+        else:
+            words = self._codec.split(piece)
+        return b"".join([self._words[w] for w in words])
 
     def encode(self, text: str | None) -> np.ndarray:
         """Unsigned 32-bit ids. Null counts as empty."""
         pieces = (text or "").replace("\n", " ").replace("\t", " ").split(" ")
-        self._learn(set(pieces))
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), dtype="<u4")
 
 

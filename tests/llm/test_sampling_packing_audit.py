@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from moodtide.llm.filter_audit import FILTER_AUDIT_SQL, audit_filters
 from moodtide.llm.ngram_join import _overlaps
-from moodtide.llm.packing import BlankSplitEncoder, PackingPlan, pack_documents
+from moodtide.llm.packing import BlankSplitEncoder, PackingPlan, Remembered, pack_documents
 from moodtide.llm.target_sampling import WORD_BYTES, draw_like_target, feature_buckets
 from moodtide.llm.term_matrix import dictionary, document_term_matrix, row_totals
 from moodtide.llm.words import word_batches
@@ -86,6 +86,15 @@ def test_encoder_equals_the_library(vocabulary):
         assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_results_in_use_are_not_worked_out_again():
+    asked = []
+    known = Remembered(lambda key: asked.append(key) or key.encode(), most=3)
+    for i in range(20):
+        assert (known["often"], known[f"once {i}"]) == (b"often", f"once {i}".encode())
+    assert asked == ["often", *(f"once {i}" for i in range(20))]
+    assert len(known) <= 3 and len(known.older) <= 3
+
+
 def test_packed_pieces_are_whole_and_gapless(docs, vocabulary):
     encoder, tokenizer = vocabulary
     want = []
