@@ -2,7 +2,10 @@
 
 import time
 
-from moodtide.llm.corpus import REMOVE_SHUFFLES, stored
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from moodtide.llm.corpus import ARROW_ROWS, REMOVE_SHUFFLES, stored
 
 
 def shuffle_files(spark) -> set[str]:
@@ -20,3 +23,14 @@ def test_storing_a_table_leaves_no_shuffle_files(spark):
     assert not left
     assert rows.count() == 1000
     assert spark.conf.get(REMOVE_SHUFFLES) == setting
+
+
+def test_python_functions_get_as_few_rows_as_asked(spark):
+    @F.arrow_udf("int")
+    def rows_at_once(ids: pa.Array) -> pa.Array:
+        return pa.array([len(ids)] * len(ids), pa.int32())
+
+    setting = spark.conf.get(ARROW_ROWS)
+    sizes = spark.range(0, 1000, 1, 1).select(rows_at_once("id").alias("n"))
+    assert {r.n for r in stored(sizes, "test-batches", 100).collect()} == {100}
+    assert spark.conf.get(ARROW_ROWS) == setting
