@@ -94,6 +94,27 @@ def test_dedup_stream_keeps_earliest_copy(spark, tmp_path):
     assert rows[3].arrival_time.timestamp() == at(20).timestamp()
 
 
+def test_dedup_stream_keeps_seen_ids_on_disk(spark, tmp_path):
+    src, out, chk, old = (str(tmp_path / n) for n in ("src", "out", "chk", "old"))
+
+    def disk_state(checkpoint):
+        query = DS.dedup_posts_stream(spark, src, out, checkpoint, available_now=True)
+        query.awaitTermination()
+        return "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
+
+    stage(spark, src, WAVE1)
+    assert disk_state(chk)
+    assert spark.conf.get(DS.STATE_STORE, None) is None
+    # A store that the session names is used, and a checkpoint begun with it goes on with it.
+    spark.conf.set(DS.STATE_STORE, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        assert not disk_state(old)
+    finally:
+        spark.conf.unset(DS.STATE_STORE)
+    stage(spark, src, WAVE2)
+    assert not disk_state(old)
+
+
 def test_report_stream_publishes_every_tick_once(spark, tmp_path, sf001):
     import os
 
